@@ -1,11 +1,20 @@
 """Metric time series: ranges, values on an evaluation grid, counter rates and alerts.
 
-Samples are long-format ``(metric, series, ts, value)``.  Values at grid
-times are as-of lookups (latest sample at or before the time, within a
-lookback); counter rates are differences of a per-series running sum of
-reset-aware deltas looked up at ``t`` and ``t - range``.  Both are built on
-the day-segmented scans of :mod:`aerolake.operators.scans`, so a long or
-dense series is never one task.
+Samples are long-format ``(metric, series, ts, value)``.  Evaluation times
+form a regular grid ``start + k * step``; everything is keyed by the grid
+index ``k`` instead of sorting the grid:
+
+* value at ``t_k``: each sample is the candidate answer for the few grid
+  points within its lookback after it, so samples are exploded onto those
+  ``k`` and reduced with ``max_by(value, ts)`` -- a hash aggregation with a
+  map-side partial step, no per-series sort;
+* counter rate: each reset-aware delta adds to the grid points whose
+  trailing range covers it, then a sum per ``k``;
+* alert runs: consecutive true grid points form islands found from the
+  (sparse) true rows with the ``k - row_index`` gaps-and-islands rule.
+
+The only ordered scans are over samples (deltas) and true rows, cut into
+day segments by :mod:`aerolake.operators.scans`.
 """
 
 from __future__ import annotations
@@ -13,10 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.operators.scans import SEGMENT, asof_last, day_segment, running
+from aerolake.operators.scans import SEGMENT, day_segment, running
 
 GAUGE_METRICS = ("pm25_avg", "pm10_avg", "co_avg")
 US = 1_000_000
+SERIES_KEYS = ["metric", "series"]
 
 
 def clean_samples(samples: DataFrame) -> DataFrame:
@@ -59,28 +69,40 @@ def bounds_frame(spark, start, end) -> DataFrame:
                                  F.lit(end).cast("timestamp").alias("end_ts"))
 
 
+def _with_bounds(df: DataFrame, bounds: DataFrame, step_s: int) -> DataFrame:
+    """Attach the grid's start and last index (one broadcast row)."""
+    b = bounds.select(
+        F.unix_micros("start_ts").alias("_start"),
+        F.floor((F.unix_micros("end_ts") - F.unix_micros("start_ts"))
+                / F.lit(step_s * US)).cast("long").alias("_kmax"))
+    return df.crossJoin(F.broadcast(b))
+
+
+def grid_time(k: Column, step_s: int) -> Column:
+    return F.timestamp_micros(F.col("_start") + k * F.lit(step_s * US))
+
+
 def evaluation_grid(keys: DataFrame, bounds: DataFrame, step_s: int = 60) -> DataFrame:
-    """Every key row crossed with grid times ``start, start + step, ... <= end``.
+    """Every key row crossed with grid points ``k`` (times ``start + k * step <= end``).
 
-    ``bounds`` is a single row (start_ts, end_ts), so the cross join is a
-    broadcast of one row.  Times are generated per key and day, so no row of
-    the plan holds a whole span.
+    ``bounds`` is one row, so the cross join is a one-row broadcast.  Points
+    are generated per key and day, so no single row expands to a whole span.
+    Adds ``k``, ``eval_ts`` and the grid columns ``_start`` and ``_kmax``.
     """
     step = step_s * US
-    k = keys.crossJoin(F.broadcast(bounds))
-    k = k.withColumn("_start", F.unix_micros("start_ts")).withColumn(
-        "_end", F.unix_micros("end_ts"))
-    k = k.withColumn("_day", F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))))
-    day_us = F.unix_micros(F.to_timestamp(F.col("_day")))
-    lo = F.greatest(F.lit(0).cast("long"),
-                    F.ceil((day_us - F.col("_start")) / F.lit(step)).cast("long"))
-    hi = F.floor((F.least(day_us + F.lit(86400 * US - 1), F.col("_end")) - F.col("_start"))
-                 / F.lit(step)).cast("long")
+    per_day = 86400 * US
+    k = _with_bounds(keys, bounds, step_s)
+    k = k.withColumn("_days", F.sequence(F.lit(0).cast("long"),
+                                         F.floor(F.col("_kmax") * step / F.lit(per_day))
+                                         .cast("long")))
+    k = k.select("*", F.explode("_days").alias("_d")).drop("_days")
+    lo = F.ceil(F.col("_d") * F.lit(per_day) / F.lit(step)).cast("long")
+    hi = F.least(F.col("_kmax"),
+                 F.floor((F.col("_d") * F.lit(per_day) + F.lit(per_day - 1)) / F.lit(step))
+                 .cast("long"))
     ks = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-    g = k.select(*keys.columns, "_start", F.explode(ks).alias("_k"))
-    return g.select(*keys.columns,
-                    F.timestamp_micros(F.col("_start") + F.col("_k") * F.lit(step))
-                    .alias("eval_ts"))
+    g = k.select("*", F.explode(ks).alias("k")).drop("_d")
+    return g.withColumn("eval_ts", grid_time(F.col("k"), step_s))
 
 
 def series_keys(samples: DataFrame, metric: str | None = None) -> DataFrame:
@@ -88,13 +110,34 @@ def series_keys(samples: DataFrame, metric: str | None = None) -> DataFrame:
     return s.select("metric", "series").distinct()
 
 
-def series_value_at(samples: DataFrame, grid: DataFrame, lookback_s: int = 300) -> DataFrame:
-    """Value of each grid row's series at ``eval_ts``: the latest sample in the lookback."""
-    clean = samples.where(~F.isnan("value"))
-    a = asof_last(grid, clean, ["metric", "series"], "eval_ts", "ts", ["value"])
-    fresh = F.col("asof.ts") > F.col("eval_ts") - F.make_interval(secs=F.lit(lookback_s))
-    cols = [c for c in grid.columns]
-    return a.select(*cols, F.when(fresh, F.col("asof.value")).alias("value"))
+def _covered_points(ts: Column, reach_s: Column, step_s: int) -> Column:
+    """Grid indices ``k`` with ``ts <= t_k < ts + reach``, clamped to the grid."""
+    step = F.lit(step_s * US)
+    t = F.unix_micros(ts) - F.col("_start")
+    lo = F.greatest(F.lit(0).cast("long"), F.ceil(t / step).cast("long"))
+    hi = F.least(F.col("_kmax"),
+                 (F.ceil((t + reach_s.cast("long") * F.lit(US)) / step) - 1).cast("long"))
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
+
+
+def values_on_grid(samples: DataFrame, bounds: DataFrame, step_s: int = 60,
+                   lookback_s: int = 300) -> DataFrame:
+    """Sparse values: ``(metric, series, k, value)`` for grid points with a fresh sample.
+
+    The value at ``t_k`` is the latest non-NaN sample with
+    ``t_k - lookback < ts <= t_k``.
+    """
+    s = _with_bounds(samples.where(~F.isnan("value")), bounds, step_s)
+    s = s.select("metric", "series", "ts", "value",
+                 F.explode(_covered_points(F.col("ts"), F.lit(lookback_s), step_s)).alias("k"))
+    return s.groupBy("metric", "series", "k").agg(F.max_by("value", "ts").alias("value"))
+
+
+def series_value_at(samples: DataFrame, grid: DataFrame, bounds: DataFrame, step_s: int = 60,
+                    lookback_s: int = 300) -> DataFrame:
+    """Value of each grid row's series at ``eval_ts`` (null when nothing is fresh)."""
+    vals = values_on_grid(samples, bounds, step_s, lookback_s)
+    return grid.join(vals, ["metric", "series", "k"], "left")
 
 
 def max_across_series(values: DataFrame) -> DataFrame:
@@ -102,46 +145,49 @@ def max_across_series(values: DataFrame) -> DataFrame:
     return values.groupBy("eval_ts").agg(F.max("value").alias("value"))
 
 
-def counter_state(samples: DataFrame) -> DataFrame:
-    """Per-series samples with reset-aware deltas and their running sum ``cum``.
+def counter_deltas(samples: DataFrame) -> DataFrame:
+    """Reset-aware deltas per series: ``(metric, series, ts, delta)``.
 
     A sample's delta is its value minus the previous sample's, or its own
     value when that is smaller (a reset); a series' first sample has none.
+    The previous sample comes from a window per series and day, with the
+    previous day's last value carried in from a per-day summary.
     """
     clean = clean_samples(samples)
-    keys = ["metric", "series"]
     seg = clean.withColumn(SEGMENT, day_segment(F.col("ts")))
-    w = Window.partitionBy(*keys, SEGMENT).orderBy("ts")
+    w = Window.partitionBy(*SERIES_KEYS, SEGMENT).orderBy("ts")
     seg = seg.withColumn("_prev_in", F.lag("value").over(w))
-    last_of_seg = clean.groupBy(*keys, day_segment(F.col("ts")).alias(SEGMENT)).agg(
-        F.max_by("value", "ts").alias("_seg_last"))
-    w_seg = Window.partitionBy(*keys).orderBy(SEGMENT)
-    carry = last_of_seg.select(*keys, SEGMENT,
-                               F.lag("_seg_last").over(w_seg).alias("_carry"))
-    j = seg.join(carry, [*keys, SEGMENT], "left")
+    last_of_seg = seg.groupBy(*SERIES_KEYS, SEGMENT).agg(F.max_by("value", "ts").alias("_last"))
+    w_seg = Window.partitionBy(*SERIES_KEYS).orderBy(SEGMENT)
+    carry = last_of_seg.select(*SERIES_KEYS, SEGMENT, F.lag("_last").over(w_seg).alias("_carry"))
+    j = seg.join(carry, [*SERIES_KEYS, SEGMENT], "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_carry"))
-    delta = F.when(prev.isNull(), F.lit(None).cast("double")).when(
-        F.col("value") < prev, F.col("value")).otherwise(F.col("value") - prev)
-    d = j.select("metric", "series", "ts", "value", delta.alias("delta"))
-    return running(d, keys, [F.col("ts")], day_segment(F.col("ts")),
-                   sums={"cum": F.coalesce(F.col("delta"), F.lit(0.0))})
+    delta = F.when(F.col("value") < prev, F.col("value")).otherwise(F.col("value") - prev)
+    return j.where(prev.isNotNull()).select("metric", "series", "ts", delta.alias("delta"))
 
 
-def counter_rate(samples: DataFrame, grid: DataFrame, range_s) -> DataFrame:
-    """Per-second increase over ``(t - range, t]`` at each grid time.
+def rates_on_grid(samples: DataFrame, ranges: DataFrame, bounds: DataFrame,
+                  step_s: int = 60) -> DataFrame:
+    """Sparse rates: ``(metric, series, range_s, k, rate)`` where some delta is in range.
 
-    ``rate = (cum(t) - cum(t - range)) / range`` where ``cum`` is the running
-    sum of deltas looked up as of each time; 0.0 when no delta falls in range.
-    ``range_s`` is a number or a column of the grid.
+    ``ranges`` lists ``(metric, range_s)`` pairs.  Each delta adds to the grid
+    points whose trailing range ``(t_k - range, t_k]`` contains it.
     """
-    state = counter_state(samples)
-    r = range_s if isinstance(range_s, Column) else F.lit(range_s)
-    g = grid.withColumn("_from_ts", F.col("eval_ts") - F.make_interval(secs=r))
-    g = g.withColumn("_range_s", r.cast("double"))
-    a = asof_last(g, state, ["metric", "series"], "eval_ts", "ts", ["cum"], name="_now")
-    b = asof_last(a, state, ["metric", "series"], "_from_ts", "ts", ["cum"], name="_then")
-    inc = F.coalesce(F.col("_now.cum"), F.lit(0.0)) - F.coalesce(F.col("_then.cum"), F.lit(0.0))
-    return b.select(*grid.columns, F.try_divide(inc, F.col("_range_s")).alias("rate"))
+    d = counter_deltas(samples).join(ranges, "metric")
+    d = _with_bounds(d, bounds, step_s)
+    d = d.select("metric", "series", "range_s", "delta",
+                 F.explode(_covered_points(F.col("ts"), F.col("range_s"), step_s)).alias("k"))
+    return d.groupBy("metric", "series", "range_s", "k").agg(
+        (F.sum("delta") / F.first("range_s").cast("double")).alias("rate"))
+
+
+def counter_rate(samples: DataFrame, grid: DataFrame, bounds: DataFrame, range_s: int,
+                 step_s: int = 60) -> DataFrame:
+    """Per-second increase over ``(t - range, t]`` at each grid time; 0.0 without deltas."""
+    metrics = grid.select("metric").distinct().withColumn("range_s", F.lit(range_s))
+    rates = rates_on_grid(samples, metrics, bounds, step_s).drop("range_s")
+    j = grid.join(rates, ["metric", "series", "k"], "left")
+    return j.withColumn("rate", F.coalesce(F.col("rate"), F.lit(0.0)))
 
 
 _OPS = {">": lambda x, t: x > t, ">=": lambda x, t: x >= t, "<": lambda x, t: x < t,
@@ -158,56 +204,87 @@ def compare(op: Column, x: Column, threshold: Column) -> Column:
 
 def alert_conditions(samples: DataFrame, rules: DataFrame, bounds: DataFrame,
                      step_s: int = 60, lookback_s: int = 300) -> DataFrame:
-    """Each rule evaluated for every series of its metric at each grid time.
+    """Each rule evaluated for every series of its metric at each grid point.
 
     ``age`` rules compare seconds since the gauge's epoch-second value,
     ``gauge`` rules the value itself, ``rate`` rules the counter rate over
-    the rule's range.
+    the rule's range (0.0 when no delta falls in it).  A null value gives
+    false.  Output keeps ``k`` and the rule's ``hold_s`` for state tracking.
     """
     r = rules.select("alert", "kind", "metric", "range_s", "op", "threshold", "hold_s",
                      "severity", "service")
     keys = series_keys(samples).join(r, "metric")
     grid = evaluation_grid(keys, bounds, step_s)
-    valued = series_value_at(samples, grid, lookback_s)
-    is_rate = F.col("kind") == "rate"
-    rated = counter_rate(samples, valued, F.coalesce(F.col("range_s"), F.lit(0)))
+    vals = values_on_grid(samples, bounds, step_s, lookback_s)
+    ranges = r.where((F.col("kind") == "rate") & (F.col("range_s") > 0)).select(
+        "metric", "range_s").distinct()
+    rates = rates_on_grid(samples, ranges, bounds, step_s)
+    j = (grid.join(vals, ["metric", "series", "k"], "left")
+         .join(rates, ["metric", "series", "range_s", "k"], "left"))
     eval_s = F.unix_micros("eval_ts") / F.lit(float(US))
     x = (F.when(F.col("kind") == "age", eval_s - F.col("value"))
          .when(F.col("kind") == "gauge", F.col("value"))
-         .when(is_rate & (F.col("range_s") > 0), F.col("rate")))
+         .when((F.col("kind") == "rate") & (F.col("range_s") > 0),
+               F.coalesce(F.col("rate"), F.lit(0.0))))
     cond = compare(F.col("op"), x, F.col("threshold"))
-    return rated.select("alert", "series", "eval_ts", cond.alias("cond"), "severity",
-                        "service", "hold_s")
+    return j.select("alert", "series", "eval_ts", cond.alias("cond"), "severity", "service",
+                    "hold_s", "k")
+
+
+def true_runs(conditions: DataFrame) -> DataFrame:
+    """True rows tagged with their run: ``g = k - (index among true rows)``.
+
+    Consecutive true grid points share ``g``.  The index is a running count
+    over true rows only, cut into day segments.
+    """
+    t = conditions.where("cond")
+    idx = running(t, ["alert", "series"], [F.col("k")], day_segment(F.col("eval_ts")),
+                  sums={"_idx": F.lit(1).cast("long")})
+    return idx.withColumn("g", F.col("k") - F.col("_idx")).drop("_idx")
+
+
+def _islands(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("alert", "series", "g").agg(
+        F.min("k").alias("k_start"), F.max("k").alias("k_end"),
+        F.min("eval_ts").alias("run_start"), F.first("hold_s").alias("hold_s"),
+        F.first("severity").alias("severity"))
 
 
-def alert_states(conditions: DataFrame, bounds: DataFrame, step_s: int = 60) -> DataFrame:
+def alert_states(conditions: DataFrame, step_s: int = 60) -> DataFrame:
     """Pending, firing or inactive per alert, series and time, honouring each hold.
 
-    A true row belongs to the run of consecutive true rows containing it; the
-    run starts one step after the latest false row (or at the grid start),
-    and the row fires once ``eval_ts - start >= hold``.
+    A true row belongs to the run of consecutive true rows containing it;
+    with ``s`` the run's first time it is firing once ``eval_ts - s >= hold``.
     """
-    c = conditions.crossJoin(F.broadcast(bounds.select("start_ts")))
-    s = running(c, ["alert", "series"], [F.col("eval_ts")], day_segment(F.col("eval_ts")),
-                maxes={"_last_false": F.when(~F.col("cond"), F.unix_micros("eval_ts"))})
-    start = F.coalesce(F.col("_last_false") + F.lit(step_s * US), F.unix_micros("start_ts"))
-    held = (F.unix_micros("eval_ts") - start) >= F.col("hold_s").cast("long") * US
-    state = (F.when(~F.col("cond"), F.lit("inactive"))
-             .when(held, F.lit("firing")).otherwise(F.lit("pending")))
-    return s.select("alert", "series", "eval_ts", state.alias("state"), "severity", "service",
-                    F.timestamp_micros(start).alias("run_start"))
-
-
-def alert_firing_episodes(states: DataFrame) -> DataFrame:
+    runs = true_runs(conditions)
+    isl = _islands(runs).select("alert", "series", "g", "k_start", "run_start")
+    true_rows = runs.join(isl, ["alert", "series", "g"]).select(
+        "alert", "series", "eval_ts",
+        F.when((F.col("k") - F.col("k_start")) * F.lit(step_s) >= F.col("hold_s"),
+               F.lit("firing")).otherwise(F.lit("pending")).alias("state"),
+        "severity", "service", "run_start")
+    false_rows = conditions.where(~F.col("cond")).select(
+        "alert", "series", "eval_ts", F.lit("inactive").alias("state"), "severity", "service",
+        F.lit(None).cast("timestamp").alias("run_start"))
+    return true_rows.unionByName(false_rows)
+
+
+def alert_firing_episodes(conditions: DataFrame, step_s: int = 60) -> DataFrame:
     """Each maximal stretch of firing rows of an alert and series.
 
-    Firing rows of one run of true conditions are contiguous, so an episode
-    is the firing rows sharing a run start.
+    Firing rows of one run are the run's rows from ``start + hold`` on, so an
+    episode is computed from the run's first and last grid points alone.
     """
-    f = states.where(F.col("state") == "firing")
-    return f.groupBy("alert", "series", "run_start").agg(
-        F.min("eval_ts").alias("first_firing"),
-        F.max("eval_ts").alias("last_firing"),
-        F.count(F.lit(1)).alias("evaluations"),
-        F.first("severity").alias("severity"),
-    ).drop("run_start")
+    isl = _islands(true_runs(conditions))
+    first_k = F.col("k_start") + F.ceil(F.col("hold_s") / F.lit(float(step_s))).cast("long")
+    e = isl.where(first_k <= F.col("k_end")).select(
+        "alert", "series",
+        F.timestamp_micros(F.unix_micros("run_start")
+                           + (first_k - F.col("k_start")) * F.lit(step_s * US))
+        .alias("first_firing"),
+        F.timestamp_micros(F.unix_micros("run_start")
+                           + (F.col("k_end") - F.col("k_start")) * F.lit(step_s * US))
+        .alias("last_firing"),
+        (F.col("k_end") - first_k + 1).cast("long").alias("evaluations"),
+        "severity")
+    return e

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.operators import series
 from aerolake.session import apply_job_conf
@@ -30,15 +29,18 @@ def last_not_null(spark: SparkSession, lake_dir: str,
     return series.last_not_null(_samples(spark, lake_dir), as_of)
 
 
-def _metric_grid(samples: DataFrame, metric: str, step_s: int) -> DataFrame:
+def _metric_grid(samples: DataFrame, metric: str, step_s: int):
+    bounds = series.grid_bounds(samples, step_s)
     keys = series.series_keys(samples, metric)
-    return series.evaluation_grid(keys, series.grid_bounds(samples, step_s), step_s)
+    return series.evaluation_grid(keys, bounds, step_s), bounds
 
 
 def series_value_at(spark: SparkSession, lake_dir: str, metric: str = DEFAULT_METRIC,
                     step_s: int = 60, lookback_s: int = 300) -> DataFrame:
     s = _samples(spark, lake_dir)
-    return series.series_value_at(s, _metric_grid(s, metric, step_s), lookback_s)
+    grid, bounds = _metric_grid(s, metric, step_s)
+    return series.series_value_at(s, grid, bounds, step_s, lookback_s).select(
+        "metric", "series", "eval_ts", "value")
 
 
 def max_across_series(spark: SparkSession, lake_dir: str,
@@ -49,27 +51,25 @@ def max_across_series(spark: SparkSession, lake_dir: str,
 def counter_rate(spark: SparkSession, lake_dir: str, metric: str = DEFAULT_COUNTER,
                  range_s: int = 900, step_s: int = 60) -> DataFrame:
     s = _samples(spark, lake_dir)
-    return series.counter_rate(s, _metric_grid(s, metric, step_s), range_s)
+    grid, bounds = _metric_grid(s, metric, step_s)
+    return series.counter_rate(s, grid, bounds, range_s, step_s).select(
+        "metric", "series", "eval_ts", "rate")
 
 
-def alert_conditions(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
+def _conditions(spark, lake_dir, step_s=60):
     s = _samples(spark, lake_dir)
     rules = read_table(spark, lake_dir, "rules")
-    return series.alert_conditions(s, rules, series.grid_bounds(s, step_s), step_s).drop(
-        "hold_s")
+    return series.alert_conditions(s, rules, series.grid_bounds(s, step_s), step_s)
 
 
-def _states(spark, lake_dir, step_s=60):
-    s = _samples(spark, lake_dir)
-    rules = read_table(spark, lake_dir, "rules")
-    bounds = series.grid_bounds(s, step_s)
-    cond = series.alert_conditions(s, rules, bounds, step_s)
-    return series.alert_states(cond, bounds, step_s)
+def alert_conditions(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
+    return _conditions(spark, lake_dir, step_s).select(
+        "alert", "series", "eval_ts", "cond", "severity", "service")
 
 
 def alert_states(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
-    return _states(spark, lake_dir, step_s).drop("run_start")
+    return series.alert_states(_conditions(spark, lake_dir, step_s), step_s).drop("run_start")
 
 
 def alert_firing_episodes(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
-    return series.alert_firing_episodes(_states(spark, lake_dir, step_s))
+    return series.alert_firing_episodes(_conditions(spark, lake_dir, step_s), step_s)

@@ -22,11 +22,17 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "aerolake", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  app_name: str = "aerolake", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    In local mode the driver is the only JVM, so its memory is the knob
+    that matters.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
