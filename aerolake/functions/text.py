@@ -20,29 +20,24 @@ def has_text(col: Column) -> Column:
     return F.coalesce(unicode_trim(col) != F.lit(""), F.lit(False))
 
 
-# Spark's scientific rendering of a double: sign, one digit, fraction, exponent.
-_SCI = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+def _plain_decimal(value: Column, scale: int) -> Column:
+    """Positional text of a double through a decimal of ``scale`` places, zeros trimmed."""
+    text = value.try_cast(f"decimal(38,{scale})").cast("string")
+    trimmed = F.regexp_replace(text, "0+$", "")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
 def double_text(col: Column) -> Column:
     """Shortest decimal text of a double, always positional, ``.0`` for whole numbers.
 
-    Spark prints doubles outside [1e-3, 1e7) in scientific form (``1.0E7``);
-    this rewrites that form positionally (``10000000.0``, ``0.0001``) so the
-    text matches the usual shortest round-trip rendering.
+    Spark prints doubles outside [1e-3, 1e7) in scientific form (``1.0E7``).
+    Those rare values are rendered through an exact decimal instead
+    (``10000000.0``, ``0.0001``); the double-to-decimal conversion uses the
+    same shortest digits as the text form, so no digits are invented.
     """
-    s = col.cast("string")
-    sign = F.regexp_extract(s, _SCI, 1)
-    lead = F.regexp_extract(s, _SCI, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")
-    exp = F.regexp_extract(s, _SCI, 4)
-    digits = F.concat(lead, frac)
-    n = F.length(digits)
-    point = F.lit(1) + F.when(exp == "", F.lit(0)).otherwise(exp.cast("int"))
-    split = F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n - point))
-    positional = (
-        F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
-        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .otherwise(split)
+    magnitude = F.abs(col)
+    return (
+        F.when(magnitude >= F.lit(1e7), _plain_decimal(col, 10))
+        .when((magnitude < F.lit(1e-3)) & (col != 0), _plain_decimal(col, 37))
+        .otherwise(col.cast("string"))
     )
-    return F.when(s.rlike(_SCI), F.concat(sign, positional)).otherwise(s)

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.ids import event_id, event_key_core
+from aerolake.functions.ids import event_id
 from aerolake.functions.times import parse_iso_utc
 from aerolake.sources.schemas import MESSAGE
 
@@ -140,35 +140,57 @@ def measurement_event_ids(flat: DataFrame) -> DataFrame:
         .alias("event_id"))
 
 
-def _keyed_valid_entries(doc: Column) -> Column:
-    """Valid entries of a message with position, parsed time and in-message id key."""
-    entries = F.transform(
-        doc.getField("result").getField("measurements"),
-        lambda m, i: F.struct(
-            i.alias("pos"),
-            m.getField("parameter").alias("parameter"),
-            m.getField("value").alias("value"),
-            m.getField("unit").alias("unit"),
-            parse_iso_utc(m.getField("lastUpdated")).alias("measurement_time"),
+def _dedup_key(parameter: Column, value: Column, measurement_time: Column) -> Column:
+    """In-message identity of an entry, equal exactly when the content ids are equal.
+
+    Within one record city, location, partition and offset are shared, so
+    the id differs only by parameter, value text and time text (to the
+    second).  Comparing typed values is cheaper than building the text; the
+    flag keeps ``-0.0`` apart from ``0.0`` as their texts differ.
+    """
+    return F.struct(
+        F.coalesce(parameter, F.lit("")).alias("p"),
+        value.alias("v"),
+        (value == 0) & (value.cast("string") == "-0.0"),
+        F.coalesce(F.floor(F.unix_micros(measurement_time) / F.lit(1_000_000)),
+                   F.lit(None).cast("long")).alias("t"),
+        measurement_time.isNull().alias("no_t"),
+    )
+
+
+def _keyed_valid_entries(df: DataFrame) -> DataFrame:
+    """Add ``entries``: valid entries with position, parsed time and identity key.
+
+    Each array step is its own projection so every element is parsed once.
+    """
+    entries = F.filter(
+        F.transform(
+            F.col("doc.result.measurements"),
+            lambda m, i: F.struct(
+                i.alias("pos"),
+                m.getField("parameter").alias("parameter"),
+                m.getField("value").alias("value"),
+                m.getField("unit").alias("unit"),
+                m.getField("lastUpdated").alias("last_updated"),
+            ),
         ),
+        lambda e: e.getField("parameter").isNotNull() & e.getField("value").isNotNull(),
     )
-    valid = F.filter(entries, lambda e: e.getField("parameter").isNotNull()
-                     & e.getField("value").isNotNull())
-    return F.transform(valid, lambda e: F.struct(
-        e.getField("pos").alias("pos"),
-        e.getField("parameter").alias("parameter"),
-        e.getField("value").alias("value"),
-        e.getField("unit").alias("unit"),
-        e.getField("measurement_time").alias("measurement_time"),
-        event_key_core(e.getField("parameter"), e.getField("value"),
-                       e.getField("measurement_time")).alias("k"),
-    ))
+    df = df.withColumn("_valid", entries)
+    timed = F.transform(F.col("_valid"), lambda e: e.withField(
+        "measurement_time", parse_iso_utc(e.getField("last_updated"))))
+    df = df.withColumn("_timed", timed).drop("_valid")
+    keyed = F.transform(F.col("_timed"), lambda e: e.withField("k", _dedup_key(
+        e.getField("parameter"), e.getField("value"), e.getField("measurement_time"))))
+    df = df.withColumn("entries", keyed).drop("_timed")
+    return df.withColumn("_keys", F.transform(F.col("entries"), lambda e: e.getField("k")))
 
 
-def _first_of_each_key(entries: Column) -> Column:
-    """Entries whose key has not appeared earlier in the array."""
-    keys = F.transform(entries, lambda e: e.getField("k"))
-    return F.filter(entries, lambda e, i: F.array_position(keys, e.getField("k")) == i + 1)
+def _first_of_each_key(df: DataFrame) -> DataFrame:
+    """Keep entries whose key has not appeared earlier in the array."""
+    return df.withColumn("entries", F.filter(
+        F.col("entries"),
+        lambda e, i: F.array_position(F.col("_keys"), e.getField("k")) == i + 1))
 
 
 def processed_with_pos(raw: DataFrame, as_of=None) -> DataFrame:
@@ -180,12 +202,13 @@ def processed_with_pos(raw: DataFrame, as_of=None) -> DataFrame:
     """
     d = decode_payload(raw).where("is_object")
     ingested = F.col("ingested_at") if "ingested_at" in raw.columns else as_of_literal(as_of)
-    d = d.select(
-        "kafka_timestamp", "kafka_partition", "kafka_offset", ingested.alias("ingested_at"),
-        "doc",
-        _first_of_each_key(_keyed_valid_entries(F.col("doc"))).alias("entries"),
-    )
-    e = d.select("*", F.explode("entries").alias("e"))
+    d = d.select("kafka_timestamp", "kafka_partition", "kafka_offset",
+                 ingested.alias("ingested_at"), "doc")
+    d = _first_of_each_key(_keyed_valid_entries(d))
+    # explode_outer plus a null filter: a plain explode makes the optimizer
+    # infer a non-empty-array filter and push it below the projections,
+    # which would evaluate the JSON decoding and array steps twice.
+    e = d.select("*", F.explode_outer("entries").alias("e")).where(F.col("e").isNotNull())
     fetched_at = parse_iso_utc(F.col("doc.fetched_at"))
     out = e.select(
         fetched_at.alias("fetched_at"),
@@ -220,26 +243,22 @@ def processed_measurements(raw: DataFrame, as_of=None) -> DataFrame:
 
 def repeated_measurements(raw: DataFrame) -> DataFrame:
     """Content ids shared by several entries of one message, with copies and kept entry."""
-    d = decode_payload(raw).where("is_object")
-    d = d.select("kafka_partition", "kafka_offset", "doc.result.city", "doc.result.location",
-                 _keyed_valid_entries(F.col("doc")).alias("entries"))
-    keys = F.transform(F.col("entries"), lambda e: e.getField("k"))
+    d = decode_payload(raw).where("is_object").select(
+        "kafka_partition", "kafka_offset", "doc")
+    d = _keyed_valid_entries(d)
     firsts = F.filter(
-        F.transform(F.col("entries"), lambda e, i: F.struct(
-            e.getField("pos").alias("pos"),
-            e.getField("parameter").alias("parameter"),
-            e.getField("value").alias("value"),
-            e.getField("measurement_time").alias("measurement_time"),
-            (F.array_position(keys, e.getField("k")) == i + 1).alias("first"),
-            F.size(F.filter(keys, lambda k: k == e.getField("k"))).alias("copies"),
-        )),
+        F.transform(F.col("entries"), lambda e, i: e.withField(
+            "first", F.array_position(F.col("_keys"), e.getField("k")) == i + 1
+        ).withField(
+            "copies", F.size(F.filter(F.col("_keys"), lambda k: k == e.getField("k"))))),
         lambda e: e.getField("first") & (e.getField("copies") > 1),
     )
-    e = d.select("*", F.explode(firsts).alias("e"))
+    e = d.select("kafka_partition", "kafka_offset", "doc",
+                 F.explode_outer(firsts).alias("e")).where(F.col("e").isNotNull())
     return e.select(
-        event_id(F.col("city"), F.col("location"), F.col("e.parameter"), F.col("e.value"),
-                 F.col("e.measurement_time"), F.col("kafka_partition"), F.col("kafka_offset"))
-        .alias("event_id"),
+        event_id(F.col("doc.result.city"), F.col("doc.result.location"),
+                 F.col("e.parameter"), F.col("e.value"), F.col("e.measurement_time"),
+                 F.col("kafka_partition"), F.col("kafka_offset")).alias("event_id"),
         F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"),
         F.col("e.copies").cast("long").alias("copies"),

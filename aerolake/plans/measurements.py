@@ -111,3 +111,198 @@ def curated_batch_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Daily totals of the whole log as one batch's stamped summary rows."""
     totals = curated_daily_totals(spark, lake_dir)
     return daily.stamp_snapshot(totals, F.lit(DEFAULT_AS_OF).cast("timestamp"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables registered as views under
+# their own names).  It states independently what the jobs above return and
+# is compared with them in the test suite.  Times are rendered as naive UTC.
+# ---------------------------------------------------------------------------
+
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_UNZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+_DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
+
+
+def _iso_sql(x: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({x}, '{_ZONED}') THEN try_cast({x} AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({x}, '{_UNZONED}') THEN try_cast({x} || '+00:00' AS TIMESTAMPTZ) "
+            f"WHEN regexp_full_match({x}, '{_DATE_ONLY}') "
+            f"THEN try_cast({x} || ' 00:00:00+00:00' AS TIMESTAMPTZ) END) AT TIME ZONE 'UTC'")
+
+
+def _num_sql(j: str, path: str) -> str:
+    return (f"CASE WHEN json_type({j}, '{path}') IN {_NUMBER_TYPES} "
+            f"THEN json_extract({j}, '{path}')::DOUBLE END")
+
+
+# Every measurement entry of every record that is a JSON object (one null
+# row for an empty list), with envelope fields, parsed times and validity.
+FLATTENED_CTE_SQL = f"""
+rec AS (
+  SELECT "partition" AS kafka_partition, "offset" AS kafka_offset,
+         "timestamp" AS kafka_timestamp,
+         CASE WHEN value IS NOT NULL THEN decode(value) END AS payload
+  FROM records
+), obj AS (
+  SELECT *, payload::JSON AS j FROM rec
+  WHERE (CASE WHEN json_valid(payload) THEN json_type(payload) END) = 'OBJECT'
+), arr AS (
+  SELECT *, CASE WHEN json_type(j, '$.result.measurements') = 'ARRAY'
+                 THEN json_extract(j, '$.result.measurements[*]') END AS m
+  FROM obj
+), ent AS (
+  SELECT a.*, u.e, u.pos FROM arr a, LATERAL (
+    SELECT unnest(a.m) AS e, generate_subscripts(a.m, 1) - 1 AS pos
+  ) u
+  UNION ALL
+  SELECT a.*, NULL::JSON AS e, NULL::BIGINT AS pos FROM arr a
+  WHERE a.m IS NULL OR len(a.m) = 0
+), flat AS (
+  SELECT kafka_partition, kafka_offset, kafka_timestamp, pos::INTEGER AS pos,
+    json_extract_string(j, '$.fetched_at') AS fetched_at_text,
+    json_extract_string(j, '$.country') AS source_country,
+    json_extract_string(j, '$.result.country') AS country,
+    json_extract_string(j, '$.result.city') AS city,
+    json_extract_string(j, '$.result.location') AS location,
+    {_num_sql('j', '$.result.coordinates.latitude')} AS latitude,
+    {_num_sql('j', '$.result.coordinates.longitude')} AS longitude,
+    json_extract_string(e, '$.parameter') AS parameter,
+    {_num_sql('e', '$.value')} AS value,
+    json_extract_string(e, '$.unit') AS unit,
+    json_extract_string(e, '$.lastUpdated') AS last_updated
+  FROM ent
+), timed AS (
+  SELECT *, {_iso_sql('fetched_at_text')} AS fetched_at,
+            {_iso_sql('last_updated')} AS measurement_time
+  FROM flat
+)"""
+
+# Processed measurements: valid entries, content id, first entry per id.
+PROCESSED_CTE_SQL = FLATTENED_CTE_SQL + """, valid AS (
+  SELECT *,
+    sha256(concat_ws('||', coalesce(city, ''), coalesce(location, ''),
+      coalesce(parameter, ''), value::VARCHAR,
+      coalesce(strftime(measurement_time, '%Y-%m-%d %H:%M:%S'), ''),
+      kafka_partition::VARCHAR, kafka_offset::VARCHAR)) AS event_id,
+    CAST(coalesce(measurement_time, fetched_at, TIMESTAMP '2026-04-01 00:00:00') AS DATE)
+      AS event_date
+  FROM timed WHERE parameter IS NOT NULL AND value IS NOT NULL
+), processed AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY pos) = 1
+)"""
+
+PROCESSED_MEASUREMENTS_SQL = "WITH " + PROCESSED_CTE_SQL + """
+SELECT event_id, fetched_at, source_country, country, city, location, latitude, longitude,
+       parameter, value, unit, measurement_time,
+       kafka_timestamp AT TIME ZONE 'UTC' AS kafka_timestamp, kafka_partition, kafka_offset,
+       TIMESTAMP '2026-04-01 00:00:00' AS ingested_at, event_date
+FROM processed"""
+
+CURATED_DAILY_TOTALS_SQL = "WITH " + PROCESSED_CTE_SQL + """
+SELECT event_date, city, parameter, unit, avg(value) AS avg_value, max(value) AS max_value,
+       min(value) AS min_value, count(*) AS sample_count,
+       max(measurement_time) AS last_measurement_time
+FROM processed GROUP BY ALL"""
+
+PARSE_MESSAGES_SQL = "WITH " + FLATTENED_CTE_SQL.split("), arr AS (")[0] + """)
+SELECT kafka_partition AS "partition", kafka_offset AS "offset",
+  json_extract_string(j, '$.source') AS source,
+  json_extract_string(j, '$.country') AS source_country,
+  json_extract_string(j, '$.fetched_at') AS fetched_at_text,
+  json_extract_string(j, '$.result.location') AS location,
+  json_extract_string(j, '$.result.city') AS city,
+  json_extract_string(j, '$.result.country') AS country,
+  CASE WHEN json_type(j, '$.result.measurements') = 'ARRAY'
+       THEN json_array_length(j, '$.result.measurements') ELSE 0 END::INTEGER AS n_measurements
+FROM obj"""
+
+KEEP_VALID_MEASUREMENTS_SQL = "WITH " + FLATTENED_CTE_SQL + """
+SELECT parameter, count(*) FILTER (WHERE parameter IS NOT NULL AND value IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE parameter IS NULL OR value IS NULL) AS dropped
+FROM timed GROUP BY parameter"""
+
+PARSE_EVENT_TIMES_SQL = "WITH " + FLATTENED_CTE_SQL + """
+SELECT kafka_partition AS "partition", kafka_offset AS "offset", pos, fetched_at,
+       measurement_time
+FROM timed"""
+
+CITY_DAILY_POLLUTANT_WIDE_SQL = "WITH " + PROCESSED_CTE_SQL + """, cur AS (
+  SELECT event_date, city, parameter, unit, avg(value) AS avg_value, count(*) AS n
+  FROM processed GROUP BY ALL
+)
+SELECT event_date, city,
+  sum(avg_value * n) FILTER (WHERE parameter = 'pm25') / sum(n) FILTER (WHERE parameter = 'pm25') AS pm25_avg,
+  coalesce(sum(n) FILTER (WHERE parameter = 'pm25'), 0) AS pm25_count,
+  sum(avg_value * n) FILTER (WHERE parameter = 'pm10') / sum(n) FILTER (WHERE parameter = 'pm10') AS pm10_avg,
+  coalesce(sum(n) FILTER (WHERE parameter = 'pm10'), 0) AS pm10_count,
+  sum(avg_value * n) FILTER (WHERE parameter = 'co') / sum(n) FILTER (WHERE parameter = 'co') AS co_avg,
+  coalesce(sum(n) FILTER (WHERE parameter = 'co'), 0) AS co_count
+FROM cur GROUP BY event_date, city"""
+
+READING_LEVEL_DAILY_SUMMARY_SQL = "WITH " + PROCESSED_CTE_SQL + """, readings AS (
+  SELECT * FROM processed WHERE measurement_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY city, location, parameter, measurement_time
+                             ORDER BY kafka_partition, kafka_offset, pos) = 1
+)
+SELECT event_date, city, parameter, avg(value) AS avg_value, max(value) AS max_value,
+       min(value) AS min_value, count(*) AS readings,
+       max(measurement_time) AS last_measurement_time
+FROM readings GROUP BY ALL"""
+
+LATE_ARRIVALS_BY_DAY_SQL = "WITH " + PROCESSED_CTE_SQL + """
+SELECT event_date, count(*) AS total_rows,
+  count(*) FILTER (WHERE CAST(kafka_timestamp AT TIME ZONE 'UTC' AS DATE) > event_date) AS late_rows,
+  max(floor(epoch_us(kafka_timestamp AT TIME ZONE 'UTC') / 1e6
+            - epoch_us(measurement_time) / 1e6))::BIGINT AS max_delay_s
+FROM processed GROUP BY event_date"""
+
+HOT_STATION_SHARE_SQL = "WITH " + FLATTENED_CTE_SQL.split("), arr AS (")[0] + """), per AS (
+  SELECT CAST(kafka_timestamp AT TIME ZONE 'UTC' AS DATE) AS day,
+         json_extract_string(j, '$.result.location') AS location, count(*) AS messages
+  FROM obj GROUP BY ALL
+)
+SELECT day, location, messages, messages / sum(messages) OVER (PARTITION BY day) AS share
+FROM per"""
+
+REPUBLISHED_MESSAGES_SQL = """
+WITH g AS (
+  SELECT value, count(*) AS copies, min(("partition", "offset")) AS first
+  FROM records WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+)
+SELECT first[1] AS first_partition, first[2] AS first_offset, copies,
+  CASE WHEN (CASE WHEN json_valid(decode(value)) THEN json_type(decode(value)) END) = 'OBJECT'
+       THEN json_extract_string(decode(value), '$.result.location') END AS location
+FROM g"""
+
+DEDUP_MEASUREMENTS_SQL = "WITH " + PROCESSED_CTE_SQL.split(", processed AS (")[0] + """
+SELECT event_id, min(kafka_partition) AS "partition", min(kafka_offset) AS "offset",
+       count(*) AS copies, min(pos) AS kept_pos
+FROM valid GROUP BY event_id HAVING count(*) > 1"""
+
+QUARANTINE_REJECTED_RECORDS_SQL = """
+WITH rec AS (
+  SELECT "partition", "offset", CASE WHEN value IS NOT NULL THEN decode(value) END AS payload
+  FROM records
+), typed AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT' AS is_obj
+  FROM rec
+), m AS (
+  SELECT *, CASE WHEN is_obj AND json_type(payload, '$.result.measurements') = 'ARRAY'
+                 THEN json_extract(payload, '$.result.measurements[*]') END AS arr
+  FROM typed
+), v AS (
+  SELECT *, (SELECT count(*) FROM (SELECT unnest(arr) AS e) x
+             WHERE json_extract_string(e, '$.parameter') IS NOT NULL
+               AND json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))
+            AS n_valid
+  FROM m
+)
+SELECT "partition", "offset",
+  CASE WHEN NOT coalesce(is_obj, false) THEN 'not_object'
+       WHEN arr IS NULL OR len(arr) = 0 THEN 'no_measurements'
+       ELSE 'no_valid_measurement' END AS reason,
+  payload
+FROM v WHERE NOT coalesce(is_obj, false) OR arr IS NULL OR len(arr) = 0 OR n_valid = 0"""
