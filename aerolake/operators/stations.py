@@ -294,13 +294,18 @@ def poll_pollutant_averages(snapshots: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
+def _is_parameter(name: str):
+    def test(x):
+        return x.getField("parameter") == name
+    return test
+
+
 def snapshot_coverage_by_poll(locations: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per poll: stations landed, snapshots produced and readings per pollutant."""
     landed = locations.groupBy("poll_id").agg(F.count(F.lit(1)).alias("stations"))
     aggs = [F.count(F.lit(1)).alias("snapshots")]
     for p in TRACKED_POLLUTANTS:
-        hits = F.filter("measurements", lambda x, p=p: x.getField("parameter") == p)
-        aggs.append(F.sum(F.size(hits)).alias(p))
+        aggs.append(F.sum(F.size(F.filter("measurements", _is_parameter(p)))).alias(p))
     snaps = snapshots.groupBy("poll_id").agg(*aggs)
     out = landed.join(snaps, "poll_id", "left")
     return out.select("poll_id", "stations",

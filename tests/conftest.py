@@ -67,6 +67,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
