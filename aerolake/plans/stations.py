@@ -322,9 +322,9 @@ SNAPSHOT_COVERAGE_BY_POLL_SQL = "WITH " + SENSORS_CTE_SQL + """,
 landed AS (SELECT poll_id, count(*) AS stations FROM locations GROUP BY poll_id),
 snaps AS (
   SELECT poll_id, count(*) AS snapshots,
-    sum(len(list_filter(measurements, x -> x.parameter = 'pm25'))) AS pm25,
-    sum(len(list_filter(measurements, x -> x.parameter = 'pm10'))) AS pm10,
-    sum(len(list_filter(measurements, x -> x.parameter = 'co'))) AS co
+    sum(len(list_filter(measurements, lambda x: x.parameter = 'pm25'))) AS pm25,
+    sum(len(list_filter(measurements, lambda x: x.parameter = 'pm10'))) AS pm10,
+    sum(len(list_filter(measurements, lambda x: x.parameter = 'co'))) AS co
   FROM snapshots GROUP BY poll_id
 )
 SELECT poll_id, stations, coalesce(snapshots, 0) AS snapshots, coalesce(pm25, 0) AS pm25,
