@@ -111,3 +111,25 @@ def reprocess_from_raw(spark: SparkSession, raw_path: str, processed_path: str,
     totals.write.mode("overwrite").partitionBy("event_date").parquet(totals_path)
     out = spark.read.parquet(totals_path).where(F.col("event_date") == d)
     return out.select("event_date", "city", "parameter", "unit", *daily.CURATED_MEASURES)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables registered as views under
+# their own names), compared with the jobs above in the test suite.
+# ---------------------------------------------------------------------------
+
+RAW_ZONE_CAPTURE_SQL = """
+SELECT "timestamp" AT TIME ZONE 'UTC' AS kafka_timestamp, "partition" AS kafka_partition,
+       "offset" AS kafka_offset, CASE WHEN key IS NOT NULL THEN decode(key) END AS kafka_key,
+       CASE WHEN value IS NOT NULL THEN decode(value) END AS payload,
+       TIMESTAMP '2026-04-01 00:00:00' AS ingested_at
+FROM records"""
+
+
+def _totals_for_day_sql() -> str:
+    from aerolake.plans.measurements import CURATED_DAILY_TOTALS_SQL
+    return (f"SELECT * FROM ({CURATED_DAILY_TOTALS_SQL}) t "
+            f"WHERE event_date = DATE '{DEFAULT_REPROCESS_DATE}'")
+
+
+REPROCESS_DATE_SQL = _totals_for_day_sql()
