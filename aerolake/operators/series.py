@@ -96,6 +96,9 @@ def evaluation_grid(keys: DataFrame, bounds: DataFrame, step_s: int = 60) -> Dat
                                          F.floor(F.col("_kmax") * step / F.lit(per_day))
                                          .cast("long")))
     k = k.select("*", F.explode("_days").alias("_d")).drop("_days")
+    # Each (key, day) row expands to a day of grid points; spread those seed
+    # rows over all cores so the expansion is not one task.
+    k = k.repartition(k.sparkSession.sparkContext.defaultParallelism)
     lo = F.ceil(F.col("_d") * F.lit(per_day) / F.lit(step)).cast("long")
     hi = F.least(F.col("_kmax"),
                  F.floor((F.col("_d") * F.lit(per_day) + F.lit(per_day - 1)) / F.lit(step))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators import series
-from aerolake.session import apply_job_conf
+from aerolake.session import apply_job_conf, checkpoint_root
 from aerolake.sources.tables import read_table
 
 # Dashboard time of the range panels: the end of the landed span.
@@ -56,10 +56,16 @@ def counter_rate(spark: SparkSession, lake_dir: str, metric: str = DEFAULT_COUNT
         "metric", "series", "eval_ts", "rate")
 
 
-def _conditions(spark, lake_dir, step_s=60):
+def _conditions(spark, lake_dir, step_s=60, materialize=False):
     s = _samples(spark, lake_dir)
     rules = read_table(spark, lake_dir, "rules")
-    return series.alert_conditions(s, rules, series.grid_bounds(s, step_s), step_s)
+    cond = series.alert_conditions(s, rules, series.grid_bounds(s, step_s), step_s)
+    if materialize:
+        # States read the condition grid twice (true runs and the rest);
+        # checkpointing it to the shared folder computes it once.
+        checkpoint_root(spark)
+        cond = cond.checkpoint(eager=True)
+    return cond
 
 
 def alert_conditions(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
@@ -68,7 +74,8 @@ def alert_conditions(spark: SparkSession, lake_dir: str, step_s: int = 60) -> Da
 
 
 def alert_states(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
-    return series.alert_states(_conditions(spark, lake_dir, step_s), step_s).drop("run_start")
+    return series.alert_states(_conditions(spark, lake_dir, step_s, True), step_s).drop(
+        "run_start")
 
 
 def alert_firing_episodes(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
