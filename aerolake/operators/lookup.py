@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.text import has_text, unicode_trim
 from aerolake.operators.scans import asof_last
 from aerolake.operators.stations import city_match
+from aerolake.session import checkpoint_root
 
 
 def request_polls(requests: DataFrame, locations: DataFrame) -> DataFrame:
@@ -58,6 +59,10 @@ def latest_by_city(requests: DataFrame, locations: DataFrame, wide: DataFrame) -
     ready = wide.where(F.col("updated_at").isNotNull()).join(
         locations.select("poll_id", "loc_pos", "name", "locality", "timezone"),
         ["poll_id", "loc_pos"])
+    # Stations with readings feed both the matched and the fallback answer;
+    # checkpointing them runs the sensor and hour lookups once.
+    checkpoint_root(ready.sparkSession)
+    ready = ready.checkpoint(eager=True)
     station = F.struct("loc_pos", "name", "pm25", "pm10", "co", "updated_at")
     asks = rp.select("poll_id", "_c").distinct()
     matched = (

@@ -31,7 +31,9 @@ def run_outcomes(polls: DataFrame, deliveries: DataFrame) -> DataFrame:
     worked, it tried at least one record and none finally failed to publish.
     """
     runs = polls.dropDuplicates(["run_id"])
-    d = deliveries.dropDuplicates(["run_id", "record_pos"])
+    # One shuffle on run_id serves both the de-duplication of repeated
+    # delivery rows and the per-run aggregation.
+    d = deliveries.repartition("run_id").dropDuplicates(["run_id", "record_pos"])
     per_run = d.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("delivered").alias("published"),
@@ -104,9 +106,10 @@ def run_state(runs: DataFrame) -> DataFrame:
             "publish_errors_total": F.col("publish_errors").cast("long"),
         },
         maxes={"_last_ok_us": F.when(F.col("success"), F.unix_micros("finished_at"))},
+        materialize=True,
     )
     s2 = running(s1, RUN_KEYS, run_order(), day_segment(F.col("finished_at")),
-                 maxes={"_f_at_ok": F.when(F.col("success"), F.col("_f"))})
+                 maxes={"_f_at_ok": F.when(F.col("success"), F.col("_f"))}, materialize=True)
     return s2.withColumn("streak", (F.col("_f") - F.coalesce(F.col("_f_at_ok"), F.lit(0)))
                          .cast("long")).withColumn(
         "last_success_s",
@@ -206,7 +209,8 @@ def carry_forward_gauges(polls: DataFrame, averages: DataFrame) -> DataFrame:
     """
     j = polls.join(averages.withColumnRenamed("poll_id", "run_id"), "run_id")
     lasts = {p: F.col(f"{p}_avg") for p in ("pm25", "pm10", "co")}
-    s = running(j, RUN_KEYS, run_order(), day_segment(F.col("finished_at")), lasts=lasts)
+    s = running(j, RUN_KEYS, run_order(), day_segment(F.col("finished_at")), lasts=lasts,
+                materialize=True)
     return s.select("pipeline_id", "epoch", "run_id",
                     *[F.coalesce(F.col(p), F.lit(0.0)).alias(p) for p in lasts],
                     F.col("finished_at").alias("updated_at"))

@@ -31,7 +31,7 @@ def day_segment(ts: Column) -> Column:
 
 def running(df: DataFrame, keys: list[str], order: list[Column], segment: Column,
             sums: dict[str, Column] | None = None, maxes: dict[str, Column] | None = None,
-            lasts: dict[str, Column] | None = None) -> DataFrame:
+            lasts: dict[str, Column] | None = None, materialize: bool = False) -> DataFrame:
     """Add inclusive running aggregates per ``keys`` in ``order``.
 
     ``sums`` are running sums (null rows add nothing; 0 before any row),
@@ -39,6 +39,9 @@ def running(df: DataFrame, keys: list[str], order: list[Column], segment: Column
     latest non-null value so far.  ``order`` must be a total order within a
     key and consistent with ``segment`` (a later segment never orders before
     an earlier one).  Each output column is named after its dict key.
+    The input feeds both the window and the per-segment summary; with
+    ``materialize`` it is checkpointed to the shared folder first, so an
+    expensive upstream plan runs once instead of twice.
     """
     sums, maxes, lasts = sums or {}, maxes or {}, lasts or {}
     base = df.withColumn(SEGMENT, segment)
@@ -46,6 +49,10 @@ def running(df: DataFrame, keys: list[str], order: list[Column], segment: Column
         base = base.withColumn(f"_v_{name}", col)
     order_key = F.struct(*order)
     base = base.withColumn("_ord", order_key)
+    if materialize:
+        from aerolake.session import checkpoint_root
+        checkpoint_root(base.sparkSession)
+        base = base.checkpoint(eager=True)
 
     w_in = Window.partitionBy(*keys, SEGMENT).orderBy("_ord").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -121,7 +128,8 @@ def asof_last(left: DataFrame, right: DataFrame, keys: list[str], left_ts: str,
     )
     both = l_side.unionByName(r_side)
     order = [F.col("_ts"), F.col("_side"), *[F.col(f"_tb{i}") for i in range(len(tiebreak))]]
-    scanned = running(both, keys, order, day_segment(F.col("_ts")), lasts={name: F.col("_r")})
+    scanned = running(both, keys, order, day_segment(F.col("_ts")), lasts={name: F.col("_r")},
+                      materialize=True)
     return scanned.where(F.col("_l").isNotNull()).select(
         *[F.col(f"_l.`{c}`").alias(c) for c in lcols], F.col(name))
 
@@ -137,6 +145,8 @@ def consecutive_index(df: DataFrame, order: list[Column], name: str = "idx") ->
     sorted_df = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"))
+    from aerolake.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
     sorted_df = sorted_df.checkpoint(eager=True)
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
