@@ -242,7 +242,7 @@ def true_runs(conditions: DataFrame) -> DataFrame:
     """
     t = conditions.where("cond")
     idx = running(t, ["alert", "series"], [F.col("k")], day_segment(F.col("eval_ts")),
-                  sums={"_idx": F.lit(1).cast("long")})
+                  sums={"_idx": F.lit(1).cast("long")}, materialize=True)
     return idx.withColumn("g", F.col("k") - F.col("_idx")).drop("_idx")
 
 
