@@ -75,7 +75,7 @@ def alert_conditions(spark: SparkSession, lake_dir: str, step_s: int = 60) -> Da
 
 def alert_states(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:
     return series.alert_states(_conditions(spark, lake_dir, step_s, True), step_s).drop(
-        "run_start")
+        "run_start", "k")
 
 
 def alert_firing_episodes(spark: SparkSession, lake_dir: str, step_s: int = 60) -> DataFrame:

@@ -1,11 +1,20 @@
 """Maintain alert states as metric samples arrive on a stream, late ones included.
 
 Each micro-batch appends its samples to a sample store kept beside the
-query's checkpoint (partitioned by metric) and recomputes the alert states
-of only the series the batch touched, from that store.  The state table is
-partitioned by alert and series and written with dynamic partition
-overwrite, so a late sample revises exactly the series it belongs to and a
-replayed batch rewrites the same partitions.
+query's checkpoint (partitioned by metric and batch) and recomputes only
+what the batch can change: for every series it touched, the grid days from
+the day of its earliest new sample on.  A sample at ``ts`` only moves values
+and rates at evaluation times at or after ``ts``, so earlier states stand.
+
+* History is read from one day before the first recomputed day (lookbacks
+  and rate ranges are shorter than a day), plus the latest older sample of
+  each series so the first counter delta is exact.
+* A run of true conditions open just before the recomputed range is
+  carried in from the stored states (its start and first grid index).
+* The state table is partitioned by alert, series and grid day (days
+  counted from the grid start) and written with dynamic partition
+  overwrite, so the recomputed days replace their old rows and a replayed
+  batch rewrites the same partitions.
 """
 
 from __future__ import annotations
@@ -15,6 +24,8 @@ from pyspark.sql import functions as F
 
 from aerolake.operators import series
 
+DAY_US = 86400 * 1_000_000
+
 
 def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, rules: DataFrame,
              bounds: DataFrame, store: str, states_path: str, step_s: int,
@@ -25,19 +36,60 @@ def _refresh(spark: SparkSession, batch: DataFrame, batch_id: int, rules: DataFr
     rows = batch.select("metric", "series", "ts", "value").withColumn(
         "batch_id", F.lit(batch_id).cast("long"))
     rows.write.mode("overwrite").partitionBy("metric", "batch_id").parquet(store)
-    touched = batch.select("metric", "series").distinct()
-    history = spark.read.parquet(store).join(touched, ["metric", "series"], "left_semi").drop(
-        "batch_id")
-    cond = series.alert_conditions(history, rules, bounds, step_s, lookback_s)
-    states = series.alert_states(cond, step_s).drop("run_start")
-    states.write.mode("overwrite").partitionBy("alert", "series").parquet(states_path)
+
+    start_us = bounds.select(F.unix_micros("start_ts").alias("s")).first().s
+    # First recomputed grid day per touched series, and where its history starts.
+    touched = batch.groupBy("metric", "series").agg(F.min("ts").alias("m"))
+    day_idx = F.floor((F.unix_micros("m") - F.lit(start_us)) / F.lit(DAY_US))
+    touched = touched.select(
+        "metric", "series",
+        F.timestamp_micros(F.lit(start_us) + F.greatest(day_idx, F.lit(0)) * F.lit(DAY_US))
+        .alias("from_ts"))
+    touched = touched.withColumn("load_ts", F.col("from_ts") - F.expr("INTERVAL 1 DAY"))
+    touched = touched.checkpoint(eager=True)
+
+    stored = spark.read.parquet(store).drop("batch_id").join(touched, ["metric", "series"])
+    recent = stored.where(F.col("ts") >= F.col("load_ts")).select(
+        "metric", "series", "ts", "value")
+    before = (stored.where((F.col("ts") < F.col("load_ts")) & ~F.isnan("value"))
+              .groupBy("metric", "series")
+              .agg(F.max_by(F.struct("ts", "value"), "ts").alias("p"))
+              .select("metric", "series", "p.ts", "p.value"))
+    history = recent.unionByName(before)
+
+    cond = series.alert_conditions(history, rules, bounds, step_s, lookback_s,
+                                   series_from=touched.select("metric", "series", "from_ts"))
+    cond = cond.checkpoint(eager=True)
+    try:
+        prior = spark.read.parquet(states_path)
+    except Exception:  # no states written yet
+        prior = None
+    carry = None
+    if prior is not None:
+        first = cond.groupBy("alert", "series").agg(F.min("k").alias("first_k"))
+        carry = (prior.join(first, ["alert", "series"])
+                 .where(F.col("k") == F.col("first_k") - 1)
+                 .where(F.col("state") != "inactive")
+                 .select("alert", "series", "first_k", F.col("run_k").alias("carry_k"),
+                         F.col("run_start").alias("carry_start")))
+    states = series.alert_states(cond, step_s, carry)
+    out = states.withColumn(
+        "run_k", F.when(F.col("run_start").isNotNull(),
+                        F.col("k") - (F.unix_micros("eval_ts") - F.unix_micros("run_start"))
+                        / F.lit(step_s * 1_000_000)).cast("long")
+    ).withColumn("grid_day", F.floor(F.col("k") * F.lit(step_s) / F.lit(86400)).cast("long"))
+    out = out.checkpoint(eager=True)
+    out.write.mode("overwrite").partitionBy("alert", "series", "grid_day").parquet(states_path)
 
 
 def maintain_alert_states(spark: SparkSession, samples: DataFrame, rules: DataFrame,
                           bounds: DataFrame, checkpoint: str, store: str, states_path: str,
                           step_s: int = 60, lookback_s: int = 300) -> None:
     """Run the alert-state stream until every available sample is processed."""
-    rules = rules.cache()
+    from aerolake.session import checkpoint_root
+    checkpoint_root(spark)
+    rules = rules.checkpoint(eager=True)
+    bounds = bounds.checkpoint(eager=True)
     query = (
         samples.writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
