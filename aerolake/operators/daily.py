@@ -62,7 +62,7 @@ def city_daily_pollutant_wide(curated: DataFrame) -> DataFrame:
     return curated.groupBy("event_date", "city").agg(*aggs)
 
 
-def approx_value_quantiles(processed: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_value_quantiles(processed: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile per city, day and parameter.
 
     ``percentile_approx`` keeps a bounded quantile sketch per group and merges
