@@ -114,7 +114,7 @@ def curated_batch_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the landed tables registered as views under
+# Expected rows as DuckDB SQL (over the landed tables registered as views under
 # their own names).  It states independently what the jobs above return and
 # is compared with them in the test suite.  Times are rendered as naive UTC.
 # ---------------------------------------------------------------------------

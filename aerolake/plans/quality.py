@@ -26,7 +26,7 @@ def station_silence_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the landed tables registered as views under
+# Expected rows as DuckDB SQL (over the landed tables registered as views under
 # their own names), compared with the jobs above in the test suite.
 # ---------------------------------------------------------------------------
 

@@ -83,7 +83,7 @@ def alert_firing_episodes(spark: SparkSession, lake_dir: str, step_s: int = 60)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the landed tables registered as views under
+# Expected rows as DuckDB SQL (over the landed tables registered as views under
 # their own names), compared with the jobs above in the test suite.  It uses
 # as-of joins on the full grid, a different route from the jobs.
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from aerolake.sources.tables import read_table
 
 # Envelope settings used by the named jobs; the service is configured with
 # its source name and the country it polls.
-DEFAULT_SOURCE = "openaq-v3"
+DEFAULT_SOURCE = "station-feed"
 DEFAULT_COUNTRY = "TH"
 DEFAULT_COUNTRY_ID = 4101
 
@@ -175,7 +175,7 @@ def station_responses_to_daily_totals(spark: SparkSession, lake_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the landed tables registered as views under
+# Expected rows as DuckDB SQL (over the landed tables registered as views under
 # their own names), compared with the jobs above in the test suite.
 # ---------------------------------------------------------------------------
 

@@ -1,4 +1,4 @@
-"""Message-log jobs against their reference SQL on the sf0.01 lake."""
+"""Message-log jobs against DuckDB statements of their expected rows on the sf0.01 lake."""
 
 from __future__ import annotations
 
@@ -25,5 +25,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, lake_small, name, job, sql):
+def test_matches_duckdb_statement(spark, lake_small, name, job, sql):
     assert_same_rows(job(spark, lake_small), lake_small, sql)

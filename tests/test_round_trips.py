@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by exact round trips and independent routes."""
+"""Jobs without a DuckDB statement, checked by exact round trips and independent routes."""
 
 from __future__ import annotations
 

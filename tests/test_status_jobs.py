@@ -1,4 +1,4 @@
-"""Job-listing, storage and status jobs against their reference SQL.
+"""Job-listing, storage and status jobs against DuckDB statements of their expected rows.
 
 The status evaluation needs lag samples close to listing times, which the
 sf0.1 lake has and the smaller ones do not.
@@ -25,6 +25,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, name, job, sql):
+def test_matches_duckdb_statement(spark, name, job, sql):
     lake = data_dir("sf0.1")
     assert_same_rows(job(spark, lake), lake, sql)
