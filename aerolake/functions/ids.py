@@ -41,19 +41,30 @@ def event_id(city: Column, location: Column, parameter: Column, value: Column,
     return F.sha2(text, 256)
 
 
-def _integral_number(text: Column) -> Column:
-    """Integer value of a JSON number token without fraction, else NULL."""
-    d = text.try_cast("double")
-    ok = text.rlike(JSON_NUMBER) & (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
-    return F.when(ok, d.cast("long"))
+def coerce_number(token: Column, allow_strings: bool = False) -> Column:
+    """A raw JSON token as a double: a JSON number, else NULL.
+
+    With ``allow_strings`` a JSON string whose whole text is a JSON number
+    (``"123"``) counts too.  Booleans, ``null``, empty and other text give
+    NULL (a plain cast would turn ``true`` into 1.0).
+    """
+    number = F.when(token.rlike(JSON_NUMBER), token.try_cast("double"))
+    if not allow_strings:
+        return number
+    body = F.when(token.rlike(r'^".*"$'), F.regexp_extract(token, r'^"(.*)"$', 1))
+    return F.coalesce(number, F.when(body.rlike(JSON_NUMBER), body.try_cast("double")))
+
+
+def _integral(d: Column) -> Column:
+    """A double with no fraction as a long, else NULL."""
+    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("long"))
 
 
 def ingest_sensor_id(token: Column) -> Column:
     """Sensor id under the ingestion rule: JSON numbers only (``123``, ``123.0``)."""
-    return _integral_number(token)
+    return _integral(coerce_number(token, allow_strings=False))
 
 
 def lookup_sensor_id(token: Column) -> Column:
     """Sensor id under the lookup rule: numbers, or strings whose whole text is one."""
-    body = F.when(token.rlike(r'^".*"$'), F.regexp_extract(token, r'^"(.*)"$', 1))
-    return F.coalesce(_integral_number(token), _integral_number(body))
+    return _integral(coerce_number(token, allow_strings=True))

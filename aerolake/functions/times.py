@@ -67,3 +67,8 @@ def parse_job_time(token: Column) -> Column:
               F.timestamp_micros((millis_from_text * 1000).cast("long")))
         .otherwise(iso)
     )
+
+
+def event_date(measurement_time: Column, fetched_at: Column, ingested_at: Column) -> Column:
+    """UTC day of the measurement time, else the fetch time, else the ingest time."""
+    return F.to_date(F.coalesce(measurement_time, fetched_at, ingested_at))

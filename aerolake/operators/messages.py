@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.ids import event_id
-from aerolake.functions.times import parse_iso_utc
+from aerolake.functions.times import event_date, parse_iso_utc
 from aerolake.sources.schemas import MESSAGE
 
 PROCESSED_COLUMNS = [
@@ -227,7 +227,7 @@ def processed_with_pos(raw: DataFrame, as_of=None) -> DataFrame:
     )
     out = out.withColumn(
         "event_date",
-        F.to_date(F.coalesce("measurement_time", "fetched_at", "ingested_at")),
+        event_date(F.col("measurement_time"), F.col("fetched_at"), F.col("ingested_at")),
     ).withColumn(
         "event_id",
         event_id(F.col("city"), F.col("location"), F.col("parameter"), F.col("value"),
