@@ -134,20 +134,26 @@ def hot_station_share(messages: DataFrame) -> DataFrame:
 def republished_messages(raw: DataFrame) -> DataFrame:
     """Messages whose exact bytes were logged at more than one position.
 
-    Groups on the payload text with a partial aggregation, so copies of a
-    hot station's message are counted inside each task before shuffling.
+    Copies are grouped on the SHA-256 of the payload (32 bytes), not on the
+    payload itself, so the shuffle carries a fixed-size key per message
+    instead of the whole log's text; the partial aggregation also collapses
+    copies of a hot station's message inside each task.  The location is
+    decoded before the shuffle.
     """
     from aerolake.operators.messages import decode_payload
-    keyed = raw.where(F.col("payload").isNotNull()).select(
-        "payload", "kafka_partition", "kafka_offset")
-    groups = keyed.groupBy("payload").agg(
+    d = decode_payload(raw.where(F.col("payload").isNotNull()))
+    keyed = d.select(
+        F.unhex(F.sha2(F.col("payload"), 256)).alias("h"),
+        "kafka_partition", "kafka_offset",
+        F.when(F.col("is_object"), F.col("doc.result.location")).alias("location"),
+    )
+    groups = keyed.groupBy("h").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("kafka_partition", "kafka_offset")).alias("first"),
+        F.first("location").alias("location"),
     ).where("copies > 1")
-    d = decode_payload(groups)
-    return d.select(
+    return groups.select(
         F.col("first.kafka_partition").alias("first_partition"),
         F.col("first.kafka_offset").alias("first_offset"),
-        "copies",
-        F.when(F.col("is_object"), F.col("doc.result.location")).alias("location"),
+        "copies", "location",
     )

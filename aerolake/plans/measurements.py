@@ -107,12 +107,6 @@ def export_rows_json(spark: SparkSession, lake_dir: str) -> DataFrame:
     return rows_as_json(totals, key_columns=["event_date", "city", "parameter", "unit"])
 
 
-def curated_batch_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Daily totals of the whole log as one batch's stamped summary rows."""
-    totals = curated_daily_totals(spark, lake_dir)
-    return daily.stamp_snapshot(totals, F.lit(DEFAULT_AS_OF).cast("timestamp"))
-
-
 # ---------------------------------------------------------------------------
 # Expected rows as DuckDB SQL (over the landed tables registered as views under
 # their own names).  It states independently what the jobs above return and
