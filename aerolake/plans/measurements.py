@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.operators import daily, messages
 from aerolake.plans.common import DEFAULT_AS_OF, processed_rows, raw_log
