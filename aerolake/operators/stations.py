@@ -128,14 +128,18 @@ def keep_pollutants(sensors: DataFrame, pollutants=TRACKED_POLLUTANTS) -> DataFr
     ).where(F.col("parameter").isin(*pollutants))
 
 
-def latest_sensor_hour(hours: DataFrame, response_order: bool = False) -> DataFrame:
+def latest_sensor_hour(hours: DataFrame, response_order: bool = False,
+                       null_as_zero: bool = False) -> DataFrame:
     """One reading per sensor and poll.
 
     By default the hour with the greatest period end (null ends rank lowest;
     ties to the smallest ``hour_pos``, then the largest value).  With
     ``response_order`` the first hour of the response wins.  A null value is
-    no reading.
+    no reading, unless ``null_as_zero`` asks for the upstream decoder's habit
+    of reading a missing value as 0.0.
     """
+    if null_as_zero:
+        hours = hours.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0)))
     h = hours.where(F.col("value").isNotNull())
     row = F.struct("hour_pos", "value", "period_end_text", "period_end")
     if response_order:
