@@ -300,3 +300,22 @@ def test_double_text_matches_shortest_repr(spark):
     got = [r.s for r in df.select(double_text(F.col("v")).alias("s")).collect()]
     assert got == ["10.0", "62.7", "0.012", "10000000.0", "0.0001", "-999.0", "12345678.9",
                    "0.000000314159", "0.0", "-0.0"]
+
+
+def test_sensor_id_tokens(spark):
+    from aerolake.functions.ids import coerce_number, ingest_sensor_id, lookup_sensor_id
+    # raw JSON tokens as a landed response would carry them (made up here)
+    tokens = ["123", "123.0", '"123"', "null", "true", '""', '"s-123"', "12.5", "-7", "1e3"]
+    df = spark.createDataFrame([(t,) for t in tokens], "token string")
+    got = df.select("token", ingest_sensor_id(F.col("token")).alias("i"),
+                    lookup_sensor_id(F.col("token")).alias("l"),
+                    coerce_number(F.col("token")).alias("n")).collect()
+    by = {r.token: (r.i, r.l, r.n) for r in got}
+    assert by["123"] == (123, 123, 123.0)
+    assert by["123.0"] == (123, 123, 123.0)
+    assert by['"123"'] == (None, 123, None)
+    for junk in ("null", "true", '""', '"s-123"'):
+        assert by[junk] == (None, None, None)
+    assert by["12.5"] == (None, None, 12.5)
+    assert by["-7"] == (-7, -7, -7.0)
+    assert by["1e3"] == (1000, 1000, 1000.0)
