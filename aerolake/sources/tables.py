@@ -34,7 +34,13 @@ def table_path(lake_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    """One landed table with its documented columns."""
+    """One landed table with its documented columns.
+
+    Also pins the session settings the jobs' results depend on (UTC clock,
+    dynamic partition overwrite), whatever session the caller brings.
+    """
+    from aerolake.session import apply_job_conf
+    apply_job_conf(spark)
     df = spark.read.parquet(table_path(lake_dir, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
