@@ -50,3 +50,20 @@ def station_silence_by_day(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.max("gap_s").alias("longest_gap_s"),
     )
+
+
+def station_uptime_by_day(locations: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per station name and fetch day: polls that listed it and polls it answered.
+
+    A poll answers for a station when the station's entry produced a
+    snapshot (at least one tracked pollutant with a reading).  Both counts
+    are pre-aggregated per station and day before they meet.
+    """
+    listed = locations.select("poll_id", "loc_pos", "name",
+                              F.to_date("fetched_at").alias("day"))
+    answered = snapshots.select("poll_id", "loc_pos", F.lit(True).alias("_answered"))
+    j = listed.join(answered, ["poll_id", "loc_pos"], "left")
+    return j.groupBy("day", "name").agg(
+        F.count_distinct("poll_id").alias("polls"),
+        F.count_distinct(F.when(F.col("_answered"), F.col("poll_id"))).alias("answered"),
+    ).withColumn("uptime", F.col("answered") / F.col("polls"))

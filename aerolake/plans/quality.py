@@ -20,6 +20,13 @@ def sentinel_hours_by_poll(spark: SparkSession, lake_dir: str) -> DataFrame:
         stations.scan_sensor_hours(read_table(spark, lake_dir, "sensor_hours")))
 
 
+def station_uptime_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per station and day, the share of its polls that produced a snapshot."""
+    from aerolake.plans.stations import ingest_station_snapshots
+    return quality.station_uptime_by_day(read_table(spark, lake_dir, "locations"),
+                                         ingest_station_snapshots(spark, lake_dir))
+
+
 def station_silence_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per station and day, the longest gap between its messages."""
     return quality.station_silence_by_day(messages.parse_messages(raw_log(spark, lake_dir)))
@@ -65,3 +72,18 @@ WITH m AS (
 )
 SELECT day, location, count(*) AS messages, max(gap_s) AS longest_gap_s
 FROM g GROUP BY ALL"""
+
+
+def _station_uptime_sql() -> str:
+    from aerolake.plans.stations import SENSORS_CTE_SQL
+    return "WITH " + SENSORS_CTE_SQL + """
+SELECT CAST(l.fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, l.name,
+       count(DISTINCT l.poll_id) AS polls,
+       count(DISTINCT CASE WHEN s.poll_id IS NOT NULL THEN l.poll_id END) AS answered,
+       count(DISTINCT CASE WHEN s.poll_id IS NOT NULL THEN l.poll_id END)
+         / count(DISTINCT l.poll_id) AS uptime
+FROM locations l LEFT JOIN snapshots s USING (poll_id, loc_pos)
+GROUP BY ALL"""
+
+
+STATION_UPTIME_BY_DAY_SQL = _station_uptime_sql()

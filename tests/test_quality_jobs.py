@@ -12,6 +12,7 @@ CASES = [
      q.UNIT_SPELLINGS_BY_PARAMETER_SQL),
     ("sentinel_hours_by_poll", q.sentinel_hours_by_poll, q.SENTINEL_HOURS_BY_POLL_SQL),
     ("station_silence_by_day", q.station_silence_by_day, q.STATION_SILENCE_BY_DAY_SQL),
+    ("station_uptime_by_day", q.station_uptime_by_day, q.STATION_UPTIME_BY_DAY_SQL),
 ]
 
 
