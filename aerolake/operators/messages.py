@@ -45,15 +45,22 @@ def capture_raw(records: DataFrame, as_of) -> DataFrame:
     )
 
 
-def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
+def decode_payload(df: DataFrame, payload: str = "payload", strict: bool = True) -> DataFrame:
     """Add ``doc`` (the message parsed with the fixed schema) and ``is_object``.
 
-    ``is_object`` is true only when the text is one valid JSON object; Spark's
-    parser otherwise returns a struct of nulls for malformed text.  A field of
-    the wrong JSON type is null without affecting the others.
+    With ``strict``, ``is_object`` is true only when the text is one valid
+    JSON object (a second, key-only parse).  Without it, ``is_object`` only
+    checks that the text opens an object: enough wherever a message counts
+    only through its measurements, since malformed text parses to a struct
+    of nulls and so contributes none.  A field of the wrong JSON type is null
+    without affecting the others.
     """
-    return df.withColumn("doc", F.from_json(F.col(payload), MESSAGE)).withColumn(
-        "is_object", F.coalesce(F.json_object_keys(F.col(payload)).isNotNull(), F.lit(False)))
+    text = F.col(payload)
+    if strict:
+        is_object = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    else:
+        is_object = F.coalesce(text.startswith("{") | text.rlike(r"^\s+\{"), F.lit(False))
+    return df.withColumn("doc", F.from_json(text, MESSAGE)).withColumn("is_object", is_object)
 
 
 def records_as_raw(records: DataFrame) -> DataFrame:
@@ -200,7 +207,7 @@ def processed_with_pos(raw: DataFrame, as_of=None) -> DataFrame:
     used, otherwise ``as_of`` is stamped.  Equal content ids keep the earliest
     array entry.
     """
-    d = decode_payload(raw).where("is_object")
+    d = decode_payload(raw, strict=False).where("is_object")
     ingested = F.col("ingested_at") if "ingested_at" in raw.columns else as_of_literal(as_of)
     d = d.select("kafka_timestamp", "kafka_partition", "kafka_offset",
                  ingested.alias("ingested_at"), "doc")
