@@ -59,7 +59,8 @@ def decode_payload(df: DataFrame, payload: str = "payload", strict: bool = True)
     if strict:
         is_object = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
     else:
-        is_object = F.coalesce(text.startswith("{") | text.rlike(r"^\s+\{"), F.lit(False))
+        is_object = text.isNotNull() & F.coalesce(
+            text.startswith("{") | text.rlike(r"^\s+\{"), F.lit(False))
     return df.withColumn("doc", F.from_json(text, MESSAGE)).withColumn("is_object", is_object)
 
 

@@ -81,11 +81,14 @@ def test_registered_table_merges_to_totals(spark, lake_tiny):
 
 def test_reprocess_is_repeatable_and_day_only(spark, lake_tiny):
     day = "2026-02-15"
+    def rows(df):
+        return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                       for r in df.collect()), key=repr)
     first = zones.reprocess_date(spark, lake_tiny, day=day)
-    rows1 = sorted(map(tuple, first.collect()), key=repr)
+    again = zones.reprocess_date(spark, lake_tiny, day=day)
     totals = measurements.curated_daily_totals(spark, lake_tiny).where(
         F.col("event_date") == F.lit(day).cast("date"))
-    assert rows1 == sorted(map(tuple, totals.collect()), key=repr)
+    assert rows(first) == rows(totals) == rows(again)
     assert {str(r.event_date) for r in first.collect()} <= {day}
 
 
