@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.backoff import score_texts
+from aerolake.llm.language import fit_centroids, identify
+from aerolake.llm.packing import pack_pieces
 from aerolake.llm.simhash import near_groups
+from aerolake.llm.storage import stored
 from aerolake.llm.substrings import drop_repeats
+from aerolake.llm.tokens import decode_ids, encode_texts, token_pieces
+from aerolake.llm.vectors import near_vectors
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -39,3 +46,36 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by SimHash: three-word shingles, at most three differing bits between neighbours."""
     found = near_groups(_documents(spark, folder, "text"), shingle=3, distance=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    return pack_documents(_documents(spark, folder, "text"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return pack_pieces(pieces)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = encode_texts(_documents(spark, folder, "text"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), "ids")
+    return decode_ids(ids, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings with their links at a cosine of 0.9 or more and the component these form."""
+    return near_vectors(spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet"), similarity=0.9)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; one fold in three is held out of training."""
+    docs = _documents(spark, folder, "text", "lang").withColumn("held_out", F.coalesce(_remainder(3) == 1, F.lit(False)))
+    model = fit_centroids(docs.where(~F.col("held_out")))
+    found = identify(docs.drop("lang"), model)
+    return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_rejected").alias("rejected"))
