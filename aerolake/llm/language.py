@@ -24,7 +24,7 @@ FOLD[97:123] = np.arange(97, 123)
 FOLD[65:91] = np.arange(97, 123)
 FOLD[128:] = np.arange(128, 256)
 #: Share of the least similarity among labelled texts of a length that still counts as near.
-LENIENCE = 0.8
+LENIENCE = 0.6
 ROUNDS = 12
 
 
@@ -56,10 +56,10 @@ class Centroids:
     least: np.ndarray
 
     def nearest(self, text: str) -> tuple[str, float, bool]:
-        """Language, cosine to its nearest centroid, and whether that is near enough."""
+        """Language, cosine to its nearest centroid, and whether that is too far away."""
         own = _scaled(grams(text) * self.weight) @ self.centers.T
         best = int(own.argmax())
-        return self.langs[best], float(min(max(own[best], 0.0), 1.0)), bool(own[best] >= self.least[_length_class(len(text))])
+        return self.langs[best], float(min(max(own[best], 0.0), 1.0)), bool(own[best] < self.least[_length_class(len(text))])
 
 
 def _cluster(rows: np.ndarray, count: int) -> np.ndarray:
@@ -109,13 +109,10 @@ def fit_centroids(docs: DataFrame, per_language: int = 400, clusters: int = 4) -
     near = (rows @ centers.T).max(axis=1)
     least = np.full(32, np.inf)
     np.minimum.at(least, [_length_class(n) for n in sample["n"]], near)
-    # Longer texts are nearer, so a class is as lenient as any longer one; lengths not met are lenient.
-    least = np.minimum.accumulate(least[::-1])[::-1]
-    shortest = int(np.flatnonzero(np.isfinite(least))[0]) if np.isfinite(least).any() else 32
-    seen = np.bincount([_length_class(n) for n in sample["n"]], minlength=32) > 0
-    first = int(np.flatnonzero(seen)[0])
+    # Longer texts lie nearer: a length is as lenient as any above it, and one below all that were met rejects nothing.
+    first = int(np.isfinite(least).argmax())
+    least = np.minimum(np.minimum.accumulate(least[::-1])[::-1], near[sample["n"].to_numpy().argmax()])
     least[:first] = 0.0
-    least[~np.isfinite(least)] = near.min()
     return Centroids(weight, centers, [x for x, c in zip(names, found) for _ in c], LENIENCE * least)
 
 

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.backoff import score_texts
+from aerolake.llm.imatch import band_lexicon, compare_with_next
 from aerolake.llm.language import fit_centroids, identify
+from aerolake.llm.lines import drop_templates
 from aerolake.llm.packing import pack_pieces
 from aerolake.llm.simhash import near_groups
-from aerolake.llm.storage import stored
+from aerolake.llm.storage import shuffle_partitions, stored
 from aerolake.llm.substrings import drop_repeats
 from aerolake.llm.tokens import decode_ids, encode_texts, token_pieces
 from aerolake.llm.vectors import near_vectors
+from aerolake.llm.warc import read_packages, write_packages
+from aerolake.session import work_dir
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -79,3 +83,26 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify(docs.drop("lang"), model)
     return found.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"),
                         F.col("lang_rejected").alias("rejected"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """I-Match fingerprints of every document and of an edited copy, half of it from the next document."""
+    docs = _documents(spark, folder, "text")
+    found = compare_with_next(docs, band_lexicon(docs), shuffle_partitions(spark))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
+
+
+def template_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that follow a template found in ten documents or more."""
+    found = drop_templates(_documents(spark, folder, "text"))
+    return found.select("doc_id", F.col("line_count").alias("n_lines"), F.col("line_dropped").alias("n_dropped"), "text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record after a round trip through packaged web archives."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    found = read_packages(write_packages(pages, work_dir(spark, "archives")))
+    kind = pages.schema["page_id"].dataType
+    return found.select(F.expr(f"try_cast(own AS {kind.simpleString()})").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
