@@ -23,7 +23,7 @@ from aerolake.llm.words import run_hashes
 OTHER, LETTER, NUMBER, SPACE, BREAK = range(5)
 SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")
 #: Text per batch, and different pieces a worker remembers before it starts anew.
-BATCH_BYTES, REMEMBERED = 4 << 20, 4_000_000
+BATCH_BYTES, REMEMBERED = 2 << 20, 3_000_000
 _classes: list[np.ndarray] = []
 
 
@@ -66,7 +66,7 @@ class Pieces:
         length = np.diff(np.append(at, len(chars)))
         real = kind[at] != BREAK
         text = np.cumsum(~real)[real] - 1
-        self.start, self.length = at[real], length[real]
+        self.start, self.length = at[real].astype(np.int32), length[real].astype(np.int32)
         self.counts = np.bincount(text, minlength=len(texts))
         self.hash = run_hashes(chars[kind != BREAK], self.length)
 
