@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.text import double_text
 
 # A JSON number token: optional minus, integer part, optional fraction and exponent.
-JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
+JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
 
 def measurement_time_text(ts: Column) -> Column:
@@ -16,12 +16,6 @@ def measurement_time_text(ts: Column) -> Column:
     return F.coalesce(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"), F.lit(""))
 
 
-def event_key_core(parameter: Column, value: Column, measurement_time: Column) -> Column:
-    """The part of the content id that varies within one message."""
-    return F.concat_ws("||", F.coalesce(parameter, F.lit("")), double_text(value),
-                       measurement_time_text(measurement_time))
-
-
 def event_id(city: Column, location: Column, parameter: Column, value: Column,
              measurement_time: Column, partition: Column, offset: Column) -> Column:
     """Lower-case SHA-256 hex of the measurement's content and log position.
@@ -34,7 +28,9 @@ def event_id(city: Column, location: Column, parameter: Column, value: Column,
         "||",
         F.coalesce(city, F.lit("")),
         F.coalesce(location, F.lit("")),
-        event_key_core(parameter, value, measurement_time),
+        F.coalesce(parameter, F.lit("")),
+        double_text(value),
+        measurement_time_text(measurement_time),
         partition.cast("string"),
         offset.cast("string"),
     )
@@ -51,20 +47,24 @@ def coerce_number(token: Column, allow_strings: bool = False) -> Column:
     number = F.when(token.rlike(JSON_NUMBER), token.try_cast("double"))
     if not allow_strings:
         return number
-    body = F.when(token.rlike(r'^".*"$'), F.regexp_extract(token, r'^"(.*)"$', 1))
-    return F.coalesce(number, F.when(body.rlike(JSON_NUMBER), body.try_cast("double")))
+    return F.coalesce(number, coerce_number(F.regexp_extract(token, r'(?s)^"(.*)"\z', 1)))
 
 
-def _integral(d: Column) -> Column:
-    """A double with no fraction as a long, else NULL."""
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18)), d.cast("long"))
+def whole_number(text: Column) -> Column:
+    """The value of text that is a JSON number without a fraction (``123``, ``123.0``), else NULL.
+
+    Plain integers are read digit by digit; only other spellings go through a double.
+    """
+    value = text.try_cast("double")
+    return F.when(text.rlike(r"^-?(0|[1-9]\d*)\z"), text.try_cast("long")).when(
+        text.rlike(JSON_NUMBER) & (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e18)), value.try_cast("long"))
 
 
 def ingest_sensor_id(token: Column) -> Column:
     """Sensor id under the ingestion rule: JSON numbers only (``123``, ``123.0``)."""
-    return _integral(coerce_number(token, allow_strings=False))
+    return whole_number(token)
 
 
 def lookup_sensor_id(token: Column) -> Column:
-    """Sensor id under the lookup rule: numbers, or strings whose whole text is one."""
-    return _integral(coerce_number(token, allow_strings=True))
+    """Sensor id under the lookup rule: numbers, or JSON strings whose whole text is one (``"123"``)."""
+    return F.coalesce(whole_number(token), whole_number(F.regexp_extract(token, r'(?s)^"(.*)"\z', 1)))

@@ -20,24 +20,17 @@ def has_text(col: Column) -> Column:
     return F.coalesce(unicode_trim(col) != F.lit(""), F.lit(False))
 
 
-def _plain_decimal(value: Column, scale: int) -> Column:
-    """Positional text of a double through a decimal of ``scale`` places, zeros trimmed."""
-    text = value.try_cast(f"decimal(38,{scale})").cast("string")
-    trimmed = F.regexp_replace(text, "0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-
-
 def double_text(col: Column) -> Column:
     """Shortest decimal text of a double, always positional, ``.0`` for whole numbers.
 
-    Spark prints doubles outside [1e-3, 1e7) in scientific form (``1.0E7``).
-    Those rare values are rendered through an exact decimal instead
-    (``10000000.0``, ``0.0001``); the double-to-decimal conversion uses the
-    same shortest digits as the text form, so no digits are invented.
+    Spark prints very large and very small doubles in scientific form
+    (``1.5E-7``); its digits are kept and the point is put where the exponent says.
     """
-    magnitude = F.abs(col)
-    return (
-        F.when(magnitude >= F.lit(1e7), _plain_decimal(col, 10))
-        .when((magnitude < F.lit(1e-3)) & (col != 0), _plain_decimal(col, 37))
-        .otherwise(col.cast("string"))
-    )
+    text = col.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    power = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), r"\.0$|\.", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 # time (seconds and fraction optional) and a zone (Z or a numeric offset).
 ISO_TIME_SHAPE = (
     r"^\d{4}-\d{2}-\d{2}"
-    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+    r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 )
 
 # RFC 3339 instant with a zone, fraction optional.
-RFC3339_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+RFC3339_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 # The job listing's own style: no zone offset, optional millis, then GMT or Z.
-GMT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?(GMT|Z)$"
+GMT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?(GMT|Z)\z"
 
 
 def parse_iso_utc(text: Column) -> Column:
@@ -34,11 +34,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds, as a double."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
 def json_string_body(token: Column) -> Column:
     """The text inside a quoted JSON string token, NULL for any other token."""
     return F.when(token.rlike(r'^".*"$'), F.regexp_extract(token, r'^"(.*)"$', 1))
@@ -54,17 +49,17 @@ def parse_job_time(token: Column) -> Column:
     gives NULL.
     """
     t = F.regexp_replace(token, r"(?U)^\s+|\s+$", "")
-    number = t.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$")
+    number = t.rlike(r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z")
     body = json_string_body(t)
     millis_from_number = t.try_cast("double")
-    digits = body.rlike(r"^\d+$")
+    digits = body.rlike(r"^\d+\z")
     millis_from_text = body.try_cast("decimal(38,0)")
     iso = F.when(body.rlike(RFC3339_SHAPE), F.try_to_timestamp(body)).when(
         body.rlike(GMT_SHAPE), F.try_to_timestamp(F.regexp_replace(body, "GMT$", "Z")))
     return (
-        F.when(number, F.timestamp_micros(F.round(millis_from_number * 1000).cast("long")))
+        F.when(number, F.timestamp_micros(F.round(millis_from_number * 1000).try_cast("long")))
         .when(digits & (millis_from_text > 0),
-              F.timestamp_micros((millis_from_text * 1000).cast("long")))
+              F.timestamp_micros(F.try_multiply(millis_from_text.try_cast("long"), F.lit(1000))))
         .otherwise(iso)
     )
 

@@ -36,10 +36,10 @@ def request_polls(requests: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def rank_city_candidates(requests: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every station of each request's poll, ranked: text matches first, then the rest."""
+    """Every station of the request's country in its poll, ranked: text matches first, then the rest."""
     rp = request_polls(requests, locations)
-    st = locations.select("poll_id", "loc_pos", "name", "locality", "timezone")
-    c = rp.join(st, "poll_id").withColumn(
+    st = locations.select("poll_id", "country_id", "loc_pos", "name", "locality", "timezone")
+    c = rp.join(st, ["poll_id", "country_id"]).withColumn(
         "matched", city_match(F.col("city"), F.col("name"), F.col("locality"),
                               F.col("timezone")))
     w = Window.partitionBy("request_id").orderBy(F.col("matched").desc(), F.col("loc_pos"))
@@ -52,26 +52,27 @@ def latest_by_city(requests: DataFrame, locations: DataFrame, wide: DataFrame) -
 
     ``wide`` is one row per station entry with ``pm25``, ``pm10``, ``co`` and
     ``updated_at``.  The first matching station with a reading wins; without
-    one, the first station of the poll with a reading answers unmatched.
+    one, the country's first station in the poll with a reading answers unmatched.
     """
     rp = request_polls(requests, locations).withColumn(
         "_c", F.lower(unicode_trim(F.col("city"))))
     ready = wide.where(F.col("updated_at").isNotNull()).join(
-        locations.select("poll_id", "loc_pos", "name", "locality", "timezone"),
+        locations.select("poll_id", "country_id", "loc_pos", "name", "locality", "timezone"),
         ["poll_id", "loc_pos"])
     # Stations with readings feed both the matched and the fallback answer;
     # checkpointing them runs the sensor and hour lookups once.
     checkpoint_root(ready.sparkSession)
     ready = ready.checkpoint(eager=True)
     station = F.struct("loc_pos", "name", "pm25", "pm10", "co", "updated_at")
-    asks = rp.select("poll_id", "_c").distinct()
+    place = ["poll_id", "country_id"]
+    asks = rp.select(*place, "_c").distinct()
     matched = (
-        asks.join(ready, "poll_id")
+        asks.join(ready, place)
         .where(city_match(F.col("_c"), F.col("name"), F.col("locality"), F.col("timezone")))
-        .groupBy("poll_id", "_c").agg(F.min_by(station, F.col("loc_pos")).alias("hit"))
+        .groupBy(*place, "_c").agg(F.min_by(station, F.col("loc_pos")).alias("hit"))
     )
-    fallback = ready.groupBy("poll_id").agg(F.min_by(station, F.col("loc_pos")).alias("first"))
-    j = rp.join(matched, ["poll_id", "_c"], "left").join(fallback, "poll_id", "left")
+    fallback = ready.groupBy(*place).agg(F.min_by(station, F.col("loc_pos")).alias("first"))
+    j = rp.join(matched, [*place, "_c"], "left").join(fallback, place, "left")
     best = F.coalesce(F.col("hit"), F.col("first"))
     out = j.where(best.isNotNull()).select(
         "request_id", "poll_id", best.alias("s"), F.col("hit").isNotNull().alias("matched"))

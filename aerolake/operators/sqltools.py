@@ -36,21 +36,12 @@ def rows_as_json(df: DataFrame, key_columns: list[str] | None = None,
     return df.select(*keys, js)
 
 
-# Comments, string literals and quoted identifiers are blanked before the
-# statement is classified, so keywords inside them do not count.
-_BLOCK_COMMENT = r"(?s)/\*.*?\*/"
-_LINE_COMMENT = r"--[^\n]*"
-_STRING_LITERAL = r"'(?:[^'\\]|\\.|'')*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`"
-# Statements a WITH clause can lead into that write.
-_WRITE_WORDS = r"(?i)\b(insert|update|delete|merge|create|drop|alter|truncate|overwrite)\b"
-
-
-def _scrub(sql: Column) -> Column:
-    """Statement text with literals and comments blanked and edges trimmed."""
-    s = F.regexp_replace(sql, _STRING_LITERAL, "''")
-    s = F.regexp_replace(s, _BLOCK_COMMENT, " ")
-    s = F.regexp_replace(s, _LINE_COMMENT, " ")
-    return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
+# Comments, literals and quoted identifiers, found from left to right so that a
+# quote inside a comment opens nothing and a dash inside a literal comments nothing.
+_QUIET = (r"(?s)'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`|/\*.*?\*/|--[^\n]*+")
+# Innermost parentheses; as many rounds of them are folded as statements nest.
+_INNER, _NESTING = r"\([^()]*+\)", 24
+_QUERY_WORDS = ("select", "values", "table", "from")
 
 
 def statement_kind(sql: Column) -> Column:
@@ -58,26 +49,29 @@ def statement_kind(sql: Column) -> Column:
 
     Judged on the text alone.  Accepted: exactly one statement that is a
     SELECT (optionally in parentheses, or VALUES/TABLE/FROM-first), a WITH
-    whose body does not write, or one starting with SHOW, DESCRIBE, DESC or
-    EXPLAIN.  Blank text, several statements and anything else are rejected.
+    whose main statement is one, or one starting with SHOW, DESCRIBE, DESC or
+    EXPLAIN.  Blank text, several statements, a FROM that leads to an INSERT
+    and anything else are rejected.
     """
-    s = _scrub(sql)
-    one = F.regexp_replace(s, r"(?U);\s*$", "")
-    several = one.contains(";")
-    body = F.regexp_replace(one, r"(?U)^[\s(]+", "")
-    first = F.lower(F.regexp_extract(body, r"^([A-Za-z]+)", 1))
-    writes = body.rlike(_WRITE_WORDS)
-    kind = (
-        F.when(sql.isNull() | (s == "") | several, F.lit("rejected"))
-        .when(first.isin("select", "values", "table", "from"), F.lit("query"))
-        .when((first == "with") & ~writes, F.lit("query"))
-        .when(F.lower(F.regexp_extract(one, r"^([A-Za-z]+)", 1)) == "show", F.lit("show"))
-        .when(F.lower(F.regexp_extract(one, r"^([A-Za-z]+)", 1)).isin("describe", "desc"),
-              F.lit("describe"))
-        .when(F.lower(F.regexp_extract(one, r"^([A-Za-z]+)", 1)) == "explain", F.lit("explain"))
+    s = F.regexp_replace(sql, _QUIET, " ")
+    one = F.regexp_replace(F.regexp_replace(s, r"(?U)^\s+|\s+\z", ""), r"(?U)\s*;\z", "")
+    start = F.lower(F.regexp_extract(one, r"^([A-Za-z]+)", 1))
+    first = F.lower(F.regexp_extract(one, r"(?U)^[\s(]*([A-Za-z]+)", 1))
+    folded = one
+    for _ in range(_NESTING):
+        folded = F.regexp_replace(folded, _INNER, "#")
+    # After its common tables, each "name AS #", a WITH has its main statement's first word or parenthesis.
+    main = F.lower(F.regexp_extract(folded, r"(?isU)#\s*(?!as\b)([A-Za-z]+|#)", 1))
+    inserts = one.rlike(r"(?isU)\binsert\s+(into|overwrite)\b")
+    return (
+        F.when(sql.isNull() | one.contains(";"), F.lit("rejected"))
+        .when(first.isin(*_QUERY_WORDS) & ~inserts, F.lit("query"))
+        .when((first == "with") & main.isin(*_QUERY_WORDS, "#") & ~inserts, F.lit("query"))
+        .when(start == "show", F.lit("show"))
+        .when(start.isin("describe", "desc"), F.lit("describe"))
+        .when(start == "explain", F.lit("explain"))
         .otherwise(F.lit("rejected"))
     )
-    return kind
 
 
 def read_only_check(statements: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.operators import daily, messages
 from aerolake.plans.common import DEFAULT_AS_OF, processed_rows, raw_log
@@ -81,6 +82,24 @@ def reading_level_daily_summary(spark: SparkSession, lake_dir: str) -> DataFrame
         processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True))
 
 
+# Daily means above which a day is reported, by parameter name.
+EXCEEDANCE_LIMITS = {"pm25": 15.0, "pm10": 45.0, "co": 4.0}
+
+
+def pollutant_exceedance_days(spark: SparkSession, lake_dir: str,
+                              limits: dict[str, float] | None = None) -> DataFrame:
+    """Days on which a city's mean of a pollutant, each reading counted once, is above its limit.
+
+    Means are compared after rounding to 6 decimals; units aren't converted.
+    """
+    limit = F.lit(None).cast("double")
+    for name, most in (EXCEEDANCE_LIMITS if limits is None else limits).items():
+        limit = F.when(F.col("parameter") == name, F.lit(float(most))).otherwise(limit)
+    return (reading_level_daily_summary(spark, lake_dir).withColumn("limit_value", limit)
+            .where(F.round("avg_value", 6) > F.col("limit_value"))
+            .select("event_date", "city", "parameter", "avg_value", "limit_value", "readings"))
+
+
 def late_arrivals_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per event day, rows logged on a later day and the longest delay."""
     return daily.late_arrivals_by_day(processed_rows(spark, lake_dir, DEFAULT_AS_OF))
@@ -245,6 +264,12 @@ SELECT event_date, city, parameter, avg(value) AS avg_value, max(value) AS max_v
        max(measurement_time) AS last_measurement_time
 FROM readings GROUP BY ALL"""
 
+POLLUTANT_EXCEEDANCE_DAYS_SQL = f"""
+SELECT event_date, city, parameter, avg_value, limit_value, readings
+FROM ({READING_LEVEL_DAILY_SUMMARY_SQL})
+JOIN (VALUES ('pm25', 15.0::DOUBLE), ('pm10', 45.0), ('co', 4.0)) l(parameter, limit_value) USING (parameter)
+WHERE round(avg_value, 6) > limit_value"""
+
 LATE_ARRIVALS_BY_DAY_SQL = "WITH " + PROCESSED_CTE_SQL + """
 SELECT event_date, count(*) AS total_rows,
   count(*) FILTER (WHERE CAST(kafka_timestamp AT TIME ZONE 'UTC' AS DATE) > event_date) AS late_rows,

@@ -22,9 +22,9 @@ def sentinel_hours_by_poll(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def station_uptime_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Per station and day, the share of its polls that produced a snapshot."""
-    from aerolake.plans.stations import ingest_station_snapshots
+    from aerolake.plans.stations import station_snapshots
     return quality.station_uptime_by_day(read_table(spark, lake_dir, "locations"),
-                                         ingest_station_snapshots(spark, lake_dir))
+                                         station_snapshots(spark, lake_dir))
 
 
 def station_silence_by_day(spark: SparkSession, lake_dir: str) -> DataFrame:

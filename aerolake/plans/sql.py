@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import threading
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from aerolake.operators import sqltools
 from aerolake.session import apply_job_conf, work_dir
 from aerolake.sources.tables import read_table
 
 MAX_ROWS = 500
+# Statement texts held by the driver at a time.
+GROUP = 256
+RUN = "text_id long, elapsed_ms double, error string"
 
 
 def read_only_sql_check(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -22,55 +27,58 @@ def read_only_sql_check(spark: SparkSession, lake_dir: str) -> DataFrame:
     return sqltools.read_only_check(read_table(spark, lake_dir, "statements"))
 
 
+def _run_one(spark: SparkSession, text_id: int, text: str, folder: str, max_rows: int,
+             timeout_s: float) -> tuple[int, float, str | None]:
+    """Write one statement's capped rows to its own folder; gives elapsed milliseconds and any error."""
+    tag = f"statement-{uuid.uuid4().hex}"
+    spark.sparkContext.addJobTag(tag)
+    timer = threading.Timer(timeout_s, spark.sparkContext.cancelJobsWithTag, [tag])
+    timer.start()
+    started, error = time.perf_counter(), None
+    try:
+        result = sqltools.cap_rows(spark.sql(text), max_rows)
+        sqltools.rows_as_json(result).select(
+            F.monotonically_increasing_id().alias("row_seq"), "json").write.parquet(f"{folder}/text_id={text_id}")
+    except Exception as exc:  # a bad statement is reported with its whole error, the others still run
+        error = str(exc)
+    finally:
+        timer.cancel()
+        spark.sparkContext.removeJobTag(tag)
+    return text_id, (time.perf_counter() - started) * 1000.0, error
+
+
 def run_statements(spark: SparkSession, statements: DataFrame, results_path: str,
-                   max_rows: int = MAX_ROWS, parallelism: int = 8) -> DataFrame:
+                   max_rows: int = MAX_ROWS, parallelism: int = 8, timeout_s: float = 600.0,
+                   read_only: bool = True) -> DataFrame:
     """Run each distinct accepted statement once and keep at most ``max_rows`` rows.
 
-    Every statement is its own Spark job: the statement texts (never their
-    results) are brought to the driver and submitted from a small thread
-    pool.  Each job writes its capped rows, rendered as JSON, straight to
-    ``results_path``; the driver only records elapsed time and any error.
-    Returns one row per submitted statement with its kind, elapsed
-    milliseconds, error and result rows as JSON text.
+    Every statement is its own Spark job, cancelled after ``timeout_s``
+    seconds, and writes to a folder of its own.  Statement texts reach the
+    driver ``GROUP`` at a time, results never do.  ``read_only=False`` turns the
+    check off and runs all texts.  Returns one row per statement run, with its
+    kind, elapsed milliseconds, error and result rows as JSON text.
     """
     checked = statements.select(
-        "statement_id", "sql_text", sqltools.statement_kind(F.col("sql_text")).alias("kind"))
-    texts = [r.sql_text for r in checked.where(F.col("kind") != "rejected")
-             .select("sql_text").distinct().collect()]
-
-    def run_one(item):
-        i, text = item
-        started = time.perf_counter()
-        error = None
-        try:
-            result = sqltools.cap_rows(spark.sql(text), max_rows)
-            rows = sqltools.rows_as_json(result).select(
-                F.lit(i).alias("text_id"), F.monotonically_increasing_id().alias("row_seq"),
-                "json")
-            rows.write.mode("append").parquet(results_path)
-        except Exception as exc:  # a bad statement is reported, not fatal
-            error = str(exc).splitlines()[0][:500]
-        return (i, text, (time.perf_counter() - started) * 1000.0, error)
-
+        "statement_id", F.xxhash64("sql_text").alias("text_id"), "sql_text",
+        sqltools.statement_kind(F.col("sql_text")).alias("kind"))
+    checked = checked.where(F.col("kind") != "rejected" if read_only else F.col("sql_text").isNotNull())
+    rows, runs = f"{results_path}/rows", f"{results_path}/runs"
+    # An empty folder each, so that both can be read when no statement gives a row.
+    spark.createDataFrame([], "row_seq long, json string").write.parquet(f"{rows}/text_id=0")
+    spark.createDataFrame([], RUN).write.parquet(runs)
+    texts = checked.select("text_id", "sql_text").dropDuplicates(["text_id"]).toLocalIterator()
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        meta = list(pool.map(run_one, enumerate(texts)))
-    meta_df = spark.createDataFrame(meta, T.StructType([
-        T.StructField("text_id", T.IntegerType()), T.StructField("sql_text", T.StringType()),
-        T.StructField("elapsed_ms", T.DoubleType()), T.StructField("error", T.StringType())]))
-    try:
-        results = spark.read.parquet(results_path)
-    except Exception:
-        results = spark.createDataFrame([], "text_id int, row_seq long, json string")
-    per_text = results.groupBy("text_id").agg(
+        while group := list(islice(texts, GROUP)):
+            done = list(pool.map(
+                lambda x: _run_one(spark, x.text_id, x.sql_text, rows, max_rows, timeout_s), group))
+            spark.createDataFrame(done, RUN).coalesce(1).write.mode("append").parquet(runs)
+    per_text = spark.read.schema("row_seq long, json string, text_id long").parquet(rows).groupBy("text_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.transform(F.array_sort(F.collect_list(F.struct("row_seq", "json"))),
                     lambda x: x.getField("json")).alias("rows"))
-    return (checked.where(F.col("kind") != "rejected")
-            .join(meta_df, "sql_text", "left")
-            .join(per_text, "text_id", "left")
+    return (checked.join(spark.read.schema(RUN).parquet(runs), "text_id").join(per_text, "text_id", "left")
             .select("statement_id", "kind", "elapsed_ms", "error",
-                    F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-                    "rows", "text_id"))
+                    F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"), "rows"))
 
 
 def query_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -79,8 +87,7 @@ def query_tables(spark: SparkSession, lake_dir: str) -> DataFrame:
     apply_job_conf(spark)
     build_zones(spark, lake_dir)
     statements = read_table(spark, lake_dir, "statements")
-    out = run_statements(spark, statements, work_dir(spark, "sql-results"))
-    return out.drop("text_id")
+    return run_statements(spark, statements, work_dir(spark, "sql-results"))
 
 
 def sql_answer_rows_json(spark: SparkSession, lake_dir: str) -> DataFrame:

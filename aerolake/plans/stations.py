@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.operators import daily, lookup, stations
-from aerolake.session import apply_job_conf
+from aerolake.session import apply_job_conf, work_dir
+from aerolake.sources.log import append_records, read_log
 from aerolake.sources.tables import read_table
 
 # Envelope settings used by the named jobs; the service is configured with
@@ -99,7 +100,7 @@ def station_latest_wide(spark: SparkSession, lake_dir: str) -> DataFrame:
     return stations.station_latest_wide(last_listed_sensor(spark, lake_dir))
 
 
-def ingest_station_snapshots(spark: SparkSession, lake_dir: str, city: str | None = None,
+def station_snapshots(spark: SparkSession, lake_dir: str, city: str | None = None,
                              country_id: int | None = None,
                              default_country: str | None = DEFAULT_COUNTRY) -> DataFrame:
     """One snapshot per station and poll with one reading per tracked pollutant."""
@@ -108,18 +109,37 @@ def ingest_station_snapshots(spark: SparkSession, lake_dir: str, city: str | Non
                                       default_country=default_country)
 
 
+def ingest_station_snapshots(spark: SparkSession, lake_dir: str, city: str | None = None,
+                             country_id: int | None = None,
+                             default_country: str | None = DEFAULT_COUNTRY,
+                             source: str = DEFAULT_SOURCE, out_dir: str | None = None) -> DataFrame:
+    """Turn landed responses into snapshots, publish them and update each poll's gauges.
+
+    Writes three tables under ``out_dir``: ``snapshots``; ``log``, a keyless
+    JSON record per snapshot; and ``gauges``, each poll's pollutant sums,
+    counts and means.  The last two are made from the first.  Returns the snapshots.
+    """
+    out_dir = out_dir or work_dir(spark, "ingest")
+    station_snapshots(spark, lake_dir, city, country_id, default_country).write.parquet(f"{out_dir}/snapshots")
+    snapshots = spark.read.parquet(f"{out_dir}/snapshots")
+    records = stations.envelope_records(stations.wrap_envelopes(snapshots, source, default_country))
+    append_records(records, f"{out_dir}/log", extra=["poll_id", "loc_pos"])
+    stations.poll_pollutant_averages(snapshots).write.parquet(f"{out_dir}/gauges")
+    return snapshots
+
+
 def wrap_envelopes(spark: SparkSession, lake_dir: str, source: str = DEFAULT_SOURCE,
                    country: str = DEFAULT_COUNTRY) -> DataFrame:
-    return stations.wrap_envelopes(ingest_station_snapshots(spark, lake_dir), source, country)
+    return stations.wrap_envelopes(station_snapshots(spark, lake_dir), source, country)
 
 
 def poll_pollutant_averages(spark: SparkSession, lake_dir: str) -> DataFrame:
-    return stations.poll_pollutant_averages(ingest_station_snapshots(spark, lake_dir))
+    return stations.poll_pollutant_averages(station_snapshots(spark, lake_dir))
 
 
 def snapshot_coverage_by_poll(spark: SparkSession, lake_dir: str) -> DataFrame:
     return stations.snapshot_coverage_by_poll(_locations(spark, lake_dir),
-                                              ingest_station_snapshots(spark, lake_dir))
+                                              station_snapshots(spark, lake_dir))
 
 
 def rank_city_candidates(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -141,9 +161,7 @@ def city_requests_answered(spark: SparkSession, lake_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, lake_dir: str, source: str = DEFAULT_SOURCE,
                      country: str = DEFAULT_COUNTRY, log_dir: str | None = None) -> DataFrame:
     """Publish every snapshot to a log folder and read the records back."""
-    from aerolake.session import work_dir
-    from aerolake.sources.log import append_records, read_log
-    env = stations.wrap_envelopes(ingest_station_snapshots(spark, lake_dir), source, country)
+    env = stations.wrap_envelopes(station_snapshots(spark, lake_dir), source, country)
     recs = stations.envelope_records(env)
     target = log_dir or work_dir(spark, "published-log")
     append_records(recs, target, topic="air-quality", extra=["poll_id", "loc_pos"])
@@ -162,7 +180,7 @@ def station_responses_to_daily_totals(spark: SparkSession, lake_dir: str,
     from aerolake.operators.messages import processed_measurements, records_as_raw
     from aerolake.operators.scans import consecutive_index
     from aerolake.plans.common import DEFAULT_AS_OF
-    snaps = ingest_station_snapshots(spark, lake_dir)
+    snaps = station_snapshots(spark, lake_dir)
     env = stations.wrap_envelopes(snaps, source, country)
     recs = stations.envelope_records(env).join(
         snaps.select("poll_id", "loc_pos", "fetched_at"), ["poll_id", "loc_pos"])
@@ -365,7 +383,7 @@ polls_by_country AS (
 ), cand AS (
   SELECT rp.request_id, l.poll_id, l.loc_pos, l.name,
     contains({_MATCH_TEXT_SQL}, lower({_trim_sql('rp.city')})) AS matched
-  FROM rp JOIN locations l USING (poll_id)
+  FROM rp JOIN locations l USING (poll_id, country_id)
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY matched DESC, loc_pos)::INTEGER
     AS rank

@@ -104,13 +104,20 @@ def reprocess_from_raw(spark: SparkSession, raw_path: str, processed_path: str,
         "kafka_timestamp", "kafka_partition", "kafka_offset", "payload")
     d = F.lit(day).cast("date")
     processed = messages.processed_measurements(raw, as_of).where(F.col("event_date") == d)
-    processed.hint("rebalance", "event_date").write.mode("overwrite").partitionBy(
-        "event_date").parquet(processed_path)
-    rebuilt = spark.read.parquet(processed_path).where(F.col("event_date") == d)
-    totals = daily.daily_city_summary(rebuilt)
-    totals.write.mode("overwrite").partitionBy("event_date").parquet(totals_path)
-    out = spark.read.parquet(totals_path).where(F.col("event_date") == d)
-    return out.select("event_date", "city", "parameter", "unit", *daily.CURATED_MEASURES)
+    rebuilt = _replace_day(processed, processed_path, day)
+    totals = _replace_day(daily.daily_city_summary(rebuilt), totals_path, day)
+    return totals.select("event_date", "city", "parameter", "unit", *daily.CURATED_MEASURES)
+
+
+def _replace_day(rows: DataFrame, path: str, day: str) -> DataFrame:
+    """Overwrite one day's folder of a table partitioned by ``event_date`` and read it back.
+
+    Writing to the day's own folder replaces it even when there are no rows.
+    """
+    folder = f"{path}/event_date={day}"
+    rows = rows.drop("event_date")
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).withColumn("event_date", F.lit(day).cast("date"))
 
 
 # ---------------------------------------------------------------------------

@@ -38,19 +38,22 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def read_message_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
                         kafka_options: dict | None = None, topic: str | None = None,
                         starting_offsets: str = "earliest",
-                        max_offsets_per_trigger: int = 5000) -> DataFrame:
+                        max_offsets_per_trigger: int | None = None,
+                        fail_on_data_loss: bool = True) -> DataFrame:
     """Subscribe to the log as a stream of records, in bounded batches.
 
     From a broker: starts at ``starting_offsets`` (earliest by default, so the
     first run does not skip what is already in the topic), at most
-    ``max_offsets_per_trigger`` offsets per batch, tolerating lost offsets.
+    ``max_offsets_per_trigger`` offsets per batch (all that are there if not
+    given).  Offsets that expired before they were read stop the stream; with
+    ``fail_on_data_loss=False`` they are skipped and logged.
     From a folder of log files: the fixed record schema, at most
     ``max_files_per_trigger`` files per batch.
     """
     if kafka_options:
-        return (spark.readStream.format("kafka").options(**kafka_options)
+        limit = {} if max_offsets_per_trigger is None else {"maxOffsetsPerTrigger": str(max_offsets_per_trigger)}
+        return (spark.readStream.format("kafka").options(**kafka_options, **limit)
                 .option("subscribe", topic).option("startingOffsets", starting_offsets)
-                .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-                .option("failOnDataLoss", "false").load())
+                .option("failOnDataLoss", str(fail_on_data_loss).lower()).load())
     return (spark.readStream.schema(LOG_RECORD)
             .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(source))

@@ -31,6 +31,17 @@ MESSAGE = T.StructType([
     ])),
 ])
 
+# Landed station and sensor-hour responses.  Applied on read, so a file of
+# another shape fails instead of changing the jobs' types.
+LANDED = {
+    "locations": """poll_id BIGINT, fetched_at TIMESTAMP, country_id INT, loc_pos INT, name STRING,
+        locality STRING, timezone STRING, country STRUCT<code: STRING>,
+        coordinates STRUCT<latitude: DOUBLE, longitude: DOUBLE>,
+        sensors ARRAY<STRUCT<id: STRING, parameter: STRUCT<name: STRING, units: STRING>>>""",
+    "sensor_hours": """poll_id BIGINT, sensor_id BIGINT, hour_pos INT, value DOUBLE,
+        period STRUCT<datetimeTo: STRUCT<utc: STRING>>""",
+}
+
 # Columns of a record as read from the message log.
 LOG_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.sources.schemas import LANDED
+
 TABLE_COLUMNS = {
     "records": ["key", "value", "topic", "partition", "offset", "timestamp"],
     "locations": ["poll_id", "fetched_at", "country_id", "loc_pos", "name", "locality",
@@ -41,21 +43,7 @@ def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
     """
     from aerolake.session import apply_job_conf
     apply_job_conf(spark)
-    df = spark.read.parquet(table_path(lake_dir, name))
+    reader = spark.read.schema(LANDED[name]) if name in LANDED else spark.read
+    df = reader.parquet(table_path(lake_dir, name))
     cols = TABLE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-partitioned input over the cluster's cores.
-
-    A landed file with one large row group reads as a single task; the JSON
-    decoding that follows is CPU-heavy, so such an input is redistributed
-    round-robin first.  Inputs that already have at least as many partitions
-    as there are cores (any large table) are left as they are, so this never
-    adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
