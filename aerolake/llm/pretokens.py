@@ -118,7 +118,7 @@ class Memory:
 
 
 def encoded(batches: Iterator[pa.RecordBatch], column: str, memory: Memory,
-            together: int = 6) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+            together: int = 3) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Tables of a few megabytes with their ids and ids per text.
 
     New pieces of ``together`` tables are encoded at a time.

@@ -14,6 +14,10 @@ from aerolake.llm.merges import Merges, byte_of_letter, read_ranks
 from aerolake.llm.pretokens import Memory, encoded
 
 
+#: Rows decoded at a time; each id takes some tens of bytes meanwhile.
+DECODED = 128
+
+
 @cache
 def _ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
@@ -67,7 +71,7 @@ def decode_ids(docs: DataFrame, ranks: str, ids: str = "ids", data: str = "data"
         begin = np.cumsum(length) - length
         place = np.full(tokens[-1][1] + 1, -1)
         place[[i for _, i in tokens]] = np.arange(len(tokens))
-        for batch in batches:
+        for batch in (b.slice(i, DECODED) for b in batches for i in range(0, len(b), DECODED)):
             lists = batch.column(batch.schema.get_field_index(ids))
             own = place[lists.flatten().to_numpy(zero_copy_only=False)]
             size = length[own]
