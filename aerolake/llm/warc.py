@@ -139,8 +139,7 @@ def write_packages(pages: DataFrame, folder: str, least: int = 1000, date: str =
     brief = brief.join(latest, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
     same = pages["page_id"].eqNullSafe(brief["page_id"]) & (pages["digest"] == brief["digest"])
     rows = pages.join(brief, same, "left").select(pages["*"], "refers_to").withColumn(
-        "payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).repartition(
-        shuffle_partitions(pages.sparkSession))
+        "payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, place = file_system(f"{folder}/{uuid.uuid4().hex}.wacz")
