@@ -180,22 +180,27 @@ def rates_on_grid(samples: DataFrame, ranges: DataFrame, bounds: DataFrame,
                   step_s: int = 60) -> DataFrame:
     """Sparse rates: ``(metric, series, range_s, k, rate)`` where some delta is in range.
 
-    ``ranges`` lists ``(metric, range_s)`` pairs.  Each delta adds to the grid
-    points whose trailing range ``(t_k - range, t_k]`` contains it.
+    ``ranges`` lists ``(metric, range_s)`` pairs; samples of other metrics are
+    left out first.  Each delta adds to the grid points whose trailing range
+    ``(t_k - range, t_k]`` contains it.
     """
-    d = counter_deltas(samples).join(ranges, "metric")
-    d = _with_bounds(d, bounds, step_s)
+    own = samples.join(ranges, "metric", "left_semi")
+    return _summed_rates(counter_deltas(own).join(ranges, "metric"), bounds, step_s)
+
+
+def _summed_rates(deltas: DataFrame, bounds: DataFrame, step_s: int) -> DataFrame:
+    d = _with_bounds(deltas, bounds, step_s)
     d = d.select("metric", "series", "range_s", "delta",
                  F.explode(_covered_points(F.col("ts"), F.col("range_s"), step_s)).alias("k"))
     return d.groupBy("metric", "series", "range_s", "k").agg(
         (F.sum("delta") / F.first("range_s").cast("double")).alias("rate"))
 
 
-def counter_rate(samples: DataFrame, grid: DataFrame, bounds: DataFrame, range_s: int,
+def counter_rate(samples: DataFrame, metric: str, grid: DataFrame, bounds: DataFrame, range_s: int,
                  step_s: int = 60) -> DataFrame:
-    """Per-second increase over ``(t - range, t]`` at each grid time; 0.0 without deltas."""
-    metrics = grid.select("metric").distinct().withColumn("range_s", F.lit(range_s))
-    rates = rates_on_grid(samples, metrics, bounds, step_s).drop("range_s")
+    """Per-second increase of ``metric`` over ``(t - range, t]`` at each grid time; 0.0 without deltas."""
+    own = samples.where(F.col("metric") == metric)
+    rates = _summed_rates(counter_deltas(own).withColumn("range_s", F.lit(range_s)), bounds, step_s).drop("range_s")
     j = grid.join(rates, ["metric", "series", "k"], "left")
     return j.withColumn("rate", F.coalesce(F.col("rate"), F.lit(0.0)))
 
@@ -220,26 +225,29 @@ def alert_conditions(samples: DataFrame, rules: DataFrame, bounds: DataFrame,
     ``age`` rules compare seconds since the gauge's epoch-second value,
     ``gauge`` rules the value itself, ``rate`` rules the counter rate over
     the rule's range (0.0 when no delta falls in it).  A null value gives
-    false.  Output keeps ``k`` and the rule's ``hold_s`` for state tracking.
+    false.  Rate rules and the others each read only the samples of their own
+    metrics.  Output keeps ``k`` and the rule's ``hold_s`` for state tracking.
     ``series_from`` (metric, series, from_ts) limits the evaluation to those
     series from the grid day of ``from_ts`` on.
     """
     r = rules.select("alert", "kind", "metric", "range_s", "op", "threshold", "hold_s",
                      "severity", "service")
-    keys = (series_keys(samples) if series_from is None else series_from).join(r, "metric")
-    grid = evaluation_grid(keys, bounds, step_s)
-    vals = values_on_grid(samples, bounds, step_s, lookback_s)
-    ranges = r.where((F.col("kind") == "rate") & (F.col("range_s") > 0)).select(
-        "metric", "range_s").distinct()
-    rates = rates_on_grid(samples, ranges, bounds, step_s)
-    j = (grid.join(vals, ["metric", "series", "k"], "left")
-         .join(rates, ["metric", "series", "range_s", "k"], "left"))
+    is_rate = F.coalesce((F.col("kind") == "rate") & (F.col("range_s") > 0), F.lit(False))
+    on_rates, on_values = r.where(is_rate), r.where(~is_rate)
+    keys = series_keys(samples) if series_from is None else series_from
+
+    rates = rates_on_grid(samples, on_rates.select("metric", "range_s").distinct(), bounds, step_s)
+    by_rate = evaluation_grid(keys.join(on_rates, "metric"), bounds, step_s).join(
+        rates, ["metric", "series", "range_s", "k"], "left").withColumn("x", F.coalesce("rate", F.lit(0.0)))
+
+    own = samples.join(on_values, "metric", "left_semi")
     eval_s = F.unix_micros("eval_ts") / F.lit(float(US))
-    x = (F.when(F.col("kind") == "age", eval_s - F.col("value"))
-         .when(F.col("kind") == "gauge", F.col("value"))
-         .when((F.col("kind") == "rate") & (F.col("range_s") > 0),
-               F.coalesce(F.col("rate"), F.lit(0.0))))
-    cond = compare(F.col("op"), x, F.col("threshold"))
+    by_value = series_value_at(own, evaluation_grid(keys.join(on_values, "metric"), bounds, step_s),
+                               bounds, step_s, lookback_s).withColumn(
+        "x", F.when(F.col("kind") == "age", eval_s - F.col("value")).when(F.col("kind") == "gauge", F.col("value")))
+
+    j = by_rate.drop("rate").unionByName(by_value.drop("value"))
+    cond = compare(F.col("op"), F.col("x"), F.col("threshold"))
     return j.select("alert", "series", "eval_ts", cond.alias("cond"), "severity", "service",
                     "hold_s", "k")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.labels import age_label, storage_label
@@ -67,27 +67,45 @@ def storage_usage(first: DataFrame) -> DataFrame:
                         storage_label(F.col("used"), F.col("total")).alias("label"))
 
 
+def _power_blocks(start: str, end: str, levels: int) -> Column:
+    """The span ``[start, end)`` of whole numbers as few aligned blocks of power-of-two length.
+
+    A block is ``(level, number)`` and covers ``number * 2^level`` up to the next
+    block's start.  At each level at most one block is needed at either end.
+    """
+    first = f"shiftright({start} + shiftleft(1L, level) - 1, level)"
+    stop = f"shiftright({end}, level)"
+    return F.expr(f"""filter(flatten(transform(sequence(0, {levels}), level -> array(
+        if({first} < {stop} and {first} % 2 != 0, struct(level, {first} as number), null),
+        if({first} < {stop} and {stop} % 2 != 0, struct(level, {stop} - 1 as number), null)))), b -> b is not null)""")
+
+
 def lag_at(samples: DataFrame, times: DataFrame, time_col: str,
            metric: str = "consecutive_failures", lookback_s: int = 300) -> DataFrame:
     """Largest value over all series of ``metric`` at each time, from samples in the lookback.
 
-    Each series contributes its latest sample in ``(t - lookback, t]``.  Candidates are found with an equi-join on
-    lookback-sized time buckets (this bucket and the one before), so each
-    time meets only the samples of its own few minutes.
+    Each series contributes its latest sample in ``(t - lookback, t]``; of samples
+    at one instant, the largest.  A sample is valid until its series' next one, or
+    for the lookback.  Valid spans are cut into power-of-two blocks of
+    microseconds that keep only their largest value, and a time looks up the one
+    block of each level that it lies in, so times and samples never meet in pairs.
     """
-    s = samples.where((F.col("metric") == metric) & ~F.isnan("value"))
-    bucket = F.lit(lookback_s * 1_000_000)
-    s = s.withColumn("_b", F.floor(F.unix_micros("ts") / bucket))
-    t = times.select(F.col(time_col).alias("_t")).distinct()
-    t = t.withColumn("_b0", F.floor(F.unix_micros("_t") / bucket)).select(
-        "_t", F.explode(F.array(F.col("_b0"), F.col("_b0") - 1)).alias("_b"))
-    j = t.join(s, "_b")
-    live = ((F.col("ts") <= F.col("_t"))
-            & (F.col("ts") > F.col("_t") - F.make_interval(secs=F.lit(lookback_s))))
-    # Among live samples of one series at one time keep the latest, then max.
-    per_series = j.where(live).groupBy("_t", "series").agg(F.max_by("value", "ts").alias("v"))
-    return per_series.groupBy("_t").agg(F.max("v").alias("lag")).withColumnRenamed(
-        "_t", time_col)
+    span = lookback_s * 1_000_000
+    levels = span.bit_length() - 1
+    s = samples.where((F.col("metric") == metric) & ~F.isnan("value")).groupBy(
+        "series", F.unix_micros("ts").alias("_at")).agg(F.max("value").alias("value"))
+    s = s.withColumn("_b", F.floor(F.col("_at") / F.lit(span)))
+    # The next sample is in the same lookback-sized stretch of time, or the first of the next one, or too late to matter.
+    following = s.groupBy("series", (F.col("_b") - 1).alias("_b")).agg(F.min("_at").alias("_first"))
+    ahead = F.lead("_at").over(Window.partitionBy("series", "_b").orderBy("_at"))
+    s = s.withColumn("_ahead", ahead).join(following, ["series", "_b"], "left").withColumn(
+        "_end", F.least(F.coalesce("_ahead", "_first"), F.col("_at") + span))
+    blocks = s.select("value", F.explode(_power_blocks("_at", "_end", levels)).alias("_block")).groupBy("_block").agg(
+        F.max("value").alias("value"))
+    t = times.select(time_col).distinct().withColumn("_at", F.unix_micros(time_col)).select(
+        time_col, F.explode(F.expr(
+            f"transform(sequence(0, {levels}), level -> struct(level, shiftright(_at, level) as number))")).alias("_block"))
+    return t.join(blocks, "_block").groupBy(time_col).agg(F.max("value").alias("lag"))
 
 
 def join_status_inputs(listed: DataFrame, capacity: DataFrame, samples: DataFrame,

@@ -52,7 +52,7 @@ def counter_rate(spark: SparkSession, lake_dir: str, metric: str = DEFAULT_COUNT
                  range_s: int = 900, step_s: int = 60) -> DataFrame:
     s = _samples(spark, lake_dir)
     grid, bounds = _metric_grid(s, metric, step_s)
-    return series.counter_rate(s, grid, bounds, range_s, step_s).select(
+    return series.counter_rate(s, metric, grid, bounds, range_s, step_s).select(
         "metric", "series", "eval_ts", "rate")
 
 

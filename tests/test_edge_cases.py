@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -226,7 +227,7 @@ def test_counter_rate_with_reset(spark):
         "metric string, series string, ts timestamp, value double")
     bounds = series.bounds_frame(spark, "2026-03-14 00:00:00", "2026-03-14 00:15:00")
     grid = series.evaluation_grid(series.series_keys(samples), bounds, 300)
-    rates = {r.eval_ts: r.rate for r in series.counter_rate(samples, grid, bounds, 900, 300)
+    rates = {r.eval_ts: r.rate for r in series.counter_rate(samples, "c", grid, bounds, 900, 300)
              .collect()}
     assert abs(rates[dt.datetime(2026, 3, 14, 0, 15)] - 70 / 900) < 1e-12
 
@@ -319,3 +320,29 @@ def test_sensor_id_tokens(spark):
     assert by["12.5"] == (None, None, 12.5)
     assert by["-7"] == (-7, -7, -7.0)
     assert by["1e3"] == (1000, 1000, 1000.0)
+
+
+def test_lag_takes_the_largest_fresh_sample(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2026, 3, 14, tzinfo=UTC)
+
+    def at(us):
+        return base + dt.timedelta(microseconds=us)
+
+    seen = [("lag", f"s{rng.randrange(4)}", rng.randrange(0, 3_600_000_000, 7_000_001), float(rng.randrange(900)))
+            for _ in range(160)]
+    seen += [seen[0], ("other", "s0", 5, 9999.0), ("lag", "s0", 50_000_000, float("nan"))]
+    times = [rng.randrange(4_200_000_000) for _ in range(120)] + [s[2] for s in seen[:40]] + [s[2] + 300_000_000 for s in seen[:40]]
+    want = {}
+    for t in times:
+        fresh = {}
+        for metric, name, ts, value in seen:
+            if metric == "lag" and value == value and t - 300_000_000 < ts <= t:
+                fresh[name] = max(fresh.get(name, (ts, value)), (ts, value))
+        if fresh:
+            want[at(t).replace(tzinfo=None)] = max(v for _, v in fresh.values())
+    samples = spark.createDataFrame([(m, s, at(ts), v) for m, s, ts, v in seen],
+                                    "metric string, series string, ts timestamp, value double")
+    asked = spark.createDataFrame([(at(t),) for t in times], "listed_at timestamp")
+    got = status.lag_at(samples, asked, "listed_at", "lag").collect()
+    assert {r.listed_at: r.lag for r in got} == want and len(got) == len(want)
