@@ -45,23 +45,20 @@ def capture_raw(records: DataFrame, as_of) -> DataFrame:
     )
 
 
-def decode_payload(df: DataFrame, payload: str = "payload", strict: bool = True) -> DataFrame:
+def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``doc`` (the message parsed with the fixed schema) and ``is_object``.
 
-    With ``strict``, ``is_object`` is true only when the text is one valid
-    JSON object (a second, key-only parse).  Without it, ``is_object`` only
-    checks that the text opens an object: enough wherever a message counts
-    only through its measurements, since malformed text parses to a struct
-    of nulls and so contributes none.  A field of the wrong JSON type is null
-    without affecting the others.
+    ``is_object`` is true only when the whole text is one valid JSON object.
+    A number that is quoted, ``"NaN"`` included, is null without affecting
+    other fields.  A text field that holds a number keeps its digits, and a
+    list of measurements with an entry that is no object is null.
     """
     text = F.col(payload)
-    if strict:
-        is_object = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-    else:
-        is_object = text.isNotNull() & F.coalesce(
-            text.startswith("{") | text.rlike(r"^\s+\{"), F.lit(False))
-    return df.withColumn("doc", F.from_json(text, MESSAGE)).withColumn("is_object", is_object)
+    # As an entry of a list, text after the object shows as a further entry or an error.
+    entries = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    opens = text.startswith("{") | text.rlike(r"^\s+\{")
+    return df.withColumn("doc", F.from_json(text, MESSAGE, {"allowNonNumericNumbers": "false"})).withColumn(
+        "is_object", F.coalesce(opens & (entries == 2), F.lit(False)))
 
 
 def records_as_raw(records: DataFrame) -> DataFrame:
@@ -208,7 +205,7 @@ def processed_with_pos(raw: DataFrame, as_of=None) -> DataFrame:
     used, otherwise ``as_of`` is stamped.  Equal content ids keep the earliest
     array entry.
     """
-    d = decode_payload(raw, strict=False).where("is_object")
+    d = decode_payload(raw).where("is_object")
     ingested = F.col("ingested_at") if "ingested_at" in raw.columns else as_of_literal(as_of)
     d = d.select("kafka_timestamp", "kafka_partition", "kafka_offset",
                  ingested.alias("ingested_at"), "doc")

@@ -93,6 +93,18 @@ def test_rejected_records_reasons(spark):
     assert reasons == {3: "no_measurements", 4: "not_object", 5: "not_object"}
 
 
+def test_only_whole_json_objects_are_messages(spark):
+    good = _msg("A", [_m("pm25", 10.0), _m("pm10", "NaN")])
+    # Deliberately damaged messages, made up for the test.
+    bad = [good + " xyz", good + "}", good + good, good + "," + good, _msg("A", [_m("pm25", float("nan"))]), "[" + good + "]"]
+    raw = messages.capture_raw(_records(spark, [good, f" {good}\n", *bad]), T)
+    assert sorted(r.offset for r in messages.parse_messages(raw).collect()) == [0, 1]
+    found = messages.processed_measurements(raw).collect()
+    assert sorted((r.kafka_offset, r.parameter, r.value) for r in found) == [(0, "pm25", 10.0), (1, "pm25", 10.0)]
+    rejected = messages.rejected_records(raw).collect()
+    assert sorted((r.offset, r.reason) for r in rejected) == [(i, "not_object") for i in range(2, 8)]
+
+
 def _stations(spark):
     sensors_north = [{"id": "1", "parameter": {"name": "pm25", "units": "ug"}},
                      {"id": "2", "parameter": {"name": " PM25 ", "units": "ug"}},
