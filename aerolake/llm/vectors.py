@@ -1,44 +1,24 @@
-"""Near-duplicate vectors by sorting on random projections.
+"""Near-duplicate vectors by comparing all pairs.
 
-Each pass gives every vector the signs of its products with 63 random
-directions, read as one number, and sorts by it: vectors that point the same
-way agree in the leading signs and come to lie near each other.  Only a fixed
-number of neighbours in that order are compared.  A pass misses some pairs, so
-there are as many, with directions of their own, as it takes to find nearly all.
-
-Linked vectors form components.  Within a component, all pairs are then compared
-block by block, which gives exact link counts however crowded it is.
+However vectors are spread, no link is missed.  Equal vectors are compared once.
+The others are dealt into blocks, and every pair of blocks is multiplied as two
+matrices by a task of its own, so a crowd of vectors that all point the same way
+is shared out like any other.  The time grows with the square of the number of
+different vectors.
 """
 
 from __future__ import annotations
 
-import math
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import components
+from aerolake.llm.exchange import pack, unpack
 from aerolake.llm.storage import stored
 
-WINDOW, BLOCK, RECALL = 64, 4096, 0.98
-
-
-def passes_needed(vectors: int, similarity: float, window: int = WINDOW, recall: float = RECALL) -> int:
-    """Passes after which a pair at the least similarity has been neighbours with probability ``recall``.
-
-    It is in one pass if the leading signs that tell windows apart agree.
-    """
-    signs = max(0.0, math.log2(max(vectors, 1) / window))
-    one = (1 - math.acos(min(similarity, 1.0)) / math.pi) ** signs
-    return 1 if one >= recall else math.ceil(math.log(1 - recall) / math.log(1 - one))
-
-
-@cache
-def _directions(turn: int, size: int) -> np.ndarray:
-    return np.random.default_rng([turn, size]).standard_normal((size, 63))
+BLOCKS, BLOCK_BYTES, STEP = 12, 16 << 20, 2048
 
 
 def _matrix(column, kind: str) -> np.ndarray:
@@ -86,70 +66,49 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
 
     rows = vectors.select("vec_id", "embedding").mapInArrow(clean, f"vec_id {own}, v binary")
     rows = stored(rows.withColumn("node", F.when(F.col("v").isNotNull(), F.xxhash64("v"))), "vectors")
-    # Equal vectors are compared once; ``n`` says how many there are.
+    # ``n`` says how many vectors are equal.
     single = stored(rows.where("v is not null").groupBy("node", "v").agg(F.count(F.lit(1)).alias("n")), "distinct-vectors")
-    turns = passes_needed(single.count(), similarity)
-
-    def project(batches):
-        for batch in batches:
-            sizes = pa.compute.binary_length(batch["v"])
-            for size in pa.compute.unique(sizes).to_pylist():
-                part = batch.filter(pa.compute.equal(sizes, size))
-                x = _matrix(part["v"], kind)
-                for turn in range(turns):
-                    signs = (x @ _directions(turn, x.shape[1]) > 0) @ (1 << np.arange(62, -1, -1))
-                    yield pa.RecordBatch.from_pydict({
-                        "turn": pa.array([turn] * len(part), pa.int32()), "size": pa.array([size] * len(part), pa.int32()),
-                        "signs": signs, "node": part["node"], "v": part["v"]})
-
-    def compare(batches):
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-            held = table.slice(max(0, len(table) - WINDOW))
-            group = table["turn"].to_numpy().astype(np.int64) * (1 << 32) + table["size"].to_numpy()
-            node = table["node"].to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
-            for begin, end in zip(edges, edges[1:]):
-                x, found = _matrix(table["v"].slice(begin, end - begin), kind), []
-                for step in range(1, min(WINDOW, len(x) - 1) + 1):
-                    at = np.flatnonzero(np.einsum("ij,ij->i", x[:-step], x[step:]) >= similarity)
-                    found.append((at, at + step))
-                if found:
-                    least = _joined(len(x), *(np.concatenate(f) for f in zip(*found)))
-                    at = np.flatnonzero(least != np.arange(len(x)))
-                    yield pa.RecordBatch.from_pydict({"a": node[begin:end][at], "b": node[begin:end][least[at]]})
-
-    order = ("turn", "size", "signs", "node")
-    sorted_ = single.select("node", "v").mapInArrow(
-        project, "turn int, size int, signs long, node long, v binary").repartitionByRange(*order).sortWithinPartitions(*order)
-    groups = components(sorted_.mapInArrow(compare, "a long, b long"))
-
-    inside = stored(single.join(groups, "node"), "linked-vectors")
-    blocks = inside.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks")).cast("int")
-    pairs = inside.join(blocks, "component").withColumn("mine", mine).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "node", "v", "n")
-
-    def count_block(key, table):
-        i, j = key[1].as_py(), key[2].as_py()
-        first, second = (table.filter(pa.compute.equal(table["mine"], k)) for k in (i, j))
-        out = [pa.table({"node": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})]
-        if len(first) and len(second):
-            near = _matrix(first["v"], kind) @ _matrix(second["v"], kind).T >= similarity
-            if i == j:
-                np.fill_diagonal(near, True)  # a vector and its equals, whatever rounding makes of them
-            else:
-                out.append(pa.table({"node": second["node"], "links": first["n"].to_numpy() @ near}))
-            out.append(pa.table({"node": first["node"], "links": near @ second["n"].to_numpy()}))
-        return pa.concat_tables(out)
-
-    links = pairs.groupBy("component", "i", "j").applyInArrow(count_block, "node long, links long").groupBy("node").agg(
-        F.sum("links").alias("links"))
-    marks = stored(single.select("node", "n").join(groups, "node", "left").join(links, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), (F.coalesce("links", "n") - 1).alias("n_links")), "vector-links")
+    single = single.withColumn("size", F.length("v"))
+    sizes = single.groupBy("size").agg(
+        F.greatest(F.lit(BLOCKS), F.ceil(F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"))
+
+    def gather(key, table):
+        return pa.table({"size": [key[0]], "blocks": [key[1]], "block": [key[2]],
+                         "body": pa.array([pack(table.select(["node", "v", "n"]))], pa.binary())})
+
+    blocks = stored(single.join(F.broadcast(sizes), "size").withColumn("block", F.pmod("node", "blocks").cast("int")).groupBy(
+        "size", "blocks", "block").applyInArrow(gather, "size int, blocks int, block int, body binary"), "vector-blocks")
+    pairs = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "size", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "body")
+
+    def compare(key, table):
+        parts = [unpack(body.as_buffer()) for body in table.sort_by("block")["body"]]
+        alone = key[1] == key[2]
+        both = pa.concat_tables(parts)
+        node, n, x = both["node"].to_numpy(), both["n"].to_numpy(), _matrix(both["v"], kind)
+        cut, links, found = len(parts[0]), np.zeros(len(x)), [(np.empty(0, int), np.empty(0, int))]
+        for s in range(0, cut, STEP):
+            first = slice(s, min(s + STEP, cut))
+            for t in range(s if alone else cut, len(x), STEP):
+                second = slice(t, min(t + STEP, len(x)))
+                near = x[first] @ x[second].T >= similarity
+                a, b = (np.triu(near, 1) if s == t else near).nonzero()
+                if len(a):
+                    links[first] += np.bincount(a, n[second][b], first.stop - s)
+                    links[second] += np.bincount(b, n[first][a], second.stop - t)
+                    least = _joined(first.stop - s + second.stop - t, a, b + first.stop - s)
+                    place = np.concatenate([np.arange(s, first.stop), np.arange(t, second.stop)])
+                    found.append((place, place[least]))
+        least = _joined(len(x), *(np.concatenate(f) for f in zip(*found)))
+        at = np.flatnonzero(links)
+        return pa.table({"node": node[at], "linked": node[least[at]], "links": links[at].astype(np.int64)})
+
+    links = stored(pairs.groupBy("size", "i", "j").applyInArrow(compare, "node long, linked long, links long"), "vector-links")
+    groups = components(links.select("node", "linked"))
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    marks = stored(single.select("node", "n").join(groups, "node", "left").join(counts, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links")), "vector-marks")
     found = rows.select("vec_id", "node").join(marks, "node", "left")
     least = found.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least"))
     return found.join(least, "component", "left").select(

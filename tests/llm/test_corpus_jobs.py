@@ -171,6 +171,19 @@ def test_vector_links_match_all_pairs(spark):
     assert [found[i]["component_id"] for i in range(len(rows))] == group.tolist()
 
 
+def test_vector_pairs_in_a_crowd_are_all_found(spark):
+    rng = np.random.default_rng(5)
+    center, own = rng.standard_normal(32), rng.standard_normal((3000, 32))
+    own -= np.outer(own @ center, center) / (center @ center)
+    rows = 2 * center / np.linalg.norm(center) + own / np.linalg.norm(own, axis=1, keepdims=True)
+    rows = np.concatenate([rows, rows[:300] + .1 * rng.standard_normal((300, 32))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(df).collect()}
+    assert [found[i] for i in range(len(rows))] == (near.sum(axis=1) - 1).tolist()
+
+
 def test_pieces_match_the_pattern():
     rng = random.Random(1)
     letters = list("aZé '' '''srtvemld19!?\n\t 　½中")
