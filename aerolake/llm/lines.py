@@ -2,32 +2,36 @@
 
 Lines are parsed by a tree of fixed depth: the number of tokens, then the first
 tokens, lead to a leaf.  Tokens with digits count as variable fields from the
-start.  What follows the first tokens is cut into a few runs by position; a run
-that enough documents have under the same leaf is a constant part of a
-template, any other is a variable field.  A line follows a recurring template
-if at least half of its runs are constant.
+start.  Of the tokens after the first, one that enough documents have in the same
+place under the same leaf is a constant part of a template; any other is a variable
+field.  A line follows a recurring template if at least half of these tokens are
+constant.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.exchange import SENT, answer, chunked, key_ranges, sent, totals, unpack, with_answers
+from aerolake.llm.storage import stored
 from aerolake.llm.words import Words, mix, powers, text_bytes
 
-LEADING, RUNS = 3, 4
+LEADING = 3
 FIELD = np.uint64(0x5851F42D4C957F2D)
 NEWLINE = 10
 
 
 class Lines:
-    """The template tree's nodes for every line of a batch of texts.
+    """The template tree's nodes for every line with words in a batch of texts.
 
-    ``key`` holds leaves and runs, ``line`` and ``row`` the line and the text
-    that each is in; ``first_line`` is each text's first line.
+    ``leaf``, ``size``, ``line`` and ``row`` hold each such line's leaf, number of
+    tokens, place among all lines, and text.  ``token`` names the tokens after the
+    first ones by leaf, position and word; ``at`` is the index of the line that each
+    is in.  ``first_line`` is each text's first line.
     """
 
     def __init__(self, column):
@@ -37,26 +41,38 @@ class Lines:
         digits = np.concatenate([[0], np.cumsum((data >= 48) & (data < 58))])
         self.first_line = breaks[edges[:-1]] + np.arange(len(edges) - 1)
         self.count = breaks[edges[1:]] - breaks[edges[:-1]] + 1
-        token = np.where(digits[words.start + words.length] > digits[words.start], FIELD, words.hash)
         line = breaks[words.start] + words.row
         begin = np.flatnonzero(np.diff(line, prepend=-1))
-        size = np.diff(np.append(begin, len(line)))
-        place = np.arange(len(line)) - np.repeat(begin, size)
-        rest = np.repeat(size, size) - LEADING
-        runs = np.clip(rest, 1, RUNS)
-        part = np.where(place < LEADING, 0, 1 + (place - LEADING) * runs // np.maximum(rest, 1))
-        self.key = self.line = self.row = self.part = np.empty(0, np.int64)
+        self.size = np.diff(np.append(begin, len(line)))
+        self.line, self.row = line[begin], words.row[begin]
+        self.leaf = self.token = np.empty(0, np.uint64)
+        self.at = np.empty(0, np.int64)
         if not len(line):
-            self.key = np.empty(0, np.uint64)
             return
-        start = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-        weight = powers(int(size.max()) + 2)
-        key = np.add.reduceat(mix(token + weight[place + 1]), start)
-        self.part, self.line, self.row = part[start], line[start], words.row[start]
-        leaf = self.part == 0
-        key[leaf] = mix(key[leaf] + size.astype(np.uint64))
-        above = key[leaf][np.cumsum(leaf) - 1]
-        self.key = np.where(leaf, key, mix(key + above * weight[1] + self.part.astype(np.uint64)))
+        place = np.arange(len(line)) - np.repeat(begin, self.size)
+        weight = powers(int(self.size.max()) + 2)
+        token = np.where(digits[words.start + words.length] > digits[words.start], FIELD, words.hash)
+        token = mix(token + weight[place + 1])
+        first = place < LEADING
+        self.leaf = mix(np.add.reduceat(np.where(first, token, np.uint64(0)), begin) + self.size.astype(np.uint64))
+        self.at = np.repeat(np.arange(len(begin)), self.size)[~first]
+        self.token = mix(token[~first] + self.leaf[self.at] * weight[1])
+
+
+def _ask(chunk: int, key: np.ndarray, row: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Send each distinct key with the number of a chunk's documents that have it."""
+    keys, place = np.unique(key, return_inverse=True)
+    each = np.unique(place * (1 << 32) + row)
+    return sent(chunk, keys, np.bincount(each >> 32, minlength=len(keys)), ranges)
+
+
+def _told(key: np.ndarray, row: np.ndarray, back: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, how many documents have it, and whether this one is the first."""
+    if not len(key):
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
+    _, first, place = np.unique(key, return_index=True, return_inverse=True)
+    count, own = answer(back)
+    return count[place], (own[place] == 1) & (row[first[place]] == row)
 
 
 def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
@@ -72,34 +88,36 @@ def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """
     docs = docs.drop("line_count", "line_dropped")
     chunks = chunked(docs)
-    ranges = key_ranges(chunks, 0.02)
+    ranges, token_ranges = key_ranges(chunks, 0.02), key_ranges(chunks, 0.2)
 
     def ask(batches):
         for batch in batches:
             for chunk, body in zip(batch["chunk"].to_pylist(), batch["body"]):
                 found = Lines(unpack(body.as_buffer())["text"])
-                keys, place = np.unique(found.key, return_inverse=True)
-                each = np.unique(place * (1 << 32) + found.row)
-                yield sent(chunk, keys, np.bincount(each >> 32, minlength=len(keys)), ranges)
+                yield _ask(chunk, found.leaf, found.row, ranges)
+
+    def ask_tokens(chunk: int, table: pa.Table, back: pa.Table) -> pa.Table:
+        found = Lines(table["text"])
+        asks = (_told(found.leaf, found.row, back)[0] >= min_docs)[found.at]
+        return pa.Table.from_batches([_ask(chunk, found.token[asks], found.row[found.at[asks]], token_ranges)])
 
     names = list(docs.columns)
 
     def cut(chunk: int, table: pa.Table, back: pa.Table) -> pa.Table:
         found = Lines(table["text"])
+        of_leaves = pa.compute.less(back["part"], ranges)
+        count, newest = _told(found.leaf, found.row, back.filter(of_leaves))
+        follows = count >= min_docs
+        asked = follows[found.at]
+        at = found.at[asked]
+        count, first = _told(found.token[asked], found.row[at], back.filter(pa.compute.invert(of_leaves)))
+        constant = count >= min_docs
+        follows &= 2 * np.bincount(at[constant], minlength=len(follows)) >= found.size - LEADING
+        # A line stays where a constant part of it, or its leaf if it has no more, is met for the first time.
+        newest &= found.size <= LEADING
+        newest[at[constant & first]] = True
         drop = np.zeros(int(found.count.sum()), bool)
-        if len(found.key):
-            _, first, place = np.unique(found.key, return_index=True, return_inverse=True)
-            count, own = answer(back)
-            common = count[place] >= min_docs
-            leaf = found.part == 0
-            runs, constant = (np.bincount(found.line[x], minlength=len(drop)) for x in (~leaf, common & ~leaf))
-            follows = np.zeros(len(drop), bool)
-            follows[found.line[leaf & common]] = True
-            follows &= 2 * constant >= runs
-            # A line stays where a constant part of it, or its leaf if it has no more, is met for the first time.
-            newest = common & (own[place] == 1) & (found.row[first[place]] == found.row) & (~leaf | (runs[found.line] == 0))
-            drop = follows
-            drop[found.line[newest]] = False
+        drop[found.line[follows & ~newest]] = True
         ends = np.concatenate([[0], np.cumsum(drop)])
         dropped = ends[found.first_line + found.count] - ends[found.first_line]
         texts = table["text"].to_pylist()
@@ -111,6 +129,8 @@ def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
             "text": pa.array(texts, pa.string()), "line_count": pa.array(lines, pa.int64()),
             "line_dropped": pa.array(dropped, pa.int64())})
 
-    counts = totals(chunks.select("chunk", "body").mapInArrow(ask, SENT))
+    # Only lines under a common leaf can follow a template, so only their tokens are counted.
+    leaves = stored(totals(chunks.select("chunk", "body").mapInArrow(ask, SENT)), "leaf-counts")
+    tokens = totals(with_answers(chunks, leaves, ask_tokens, SENT)).withColumn("part", F.col("part") + ranges)
     schema = docs.withColumns({"line_count": F.lit(0).cast("long"), "line_dropped": F.lit(0).cast("long")}).schema
-    return with_answers(chunks, counts, cut, schema)
+    return with_answers(chunks, leaves.union(tokens), cut, schema)

@@ -241,6 +241,16 @@ def test_template_lines_stay_once(spark):
     assert found[30]["text"] is None and found[31]["text"] == "" and found[32]["text"] == own[0]
 
 
+def test_templates_with_scattered_fields_are_found(spark):
+    # Made-up notices: one changing word in most places where a template could be cut.
+    texts = [f"Posted by the n{c} in the c{c} section of the p{c} with k{c} cover"
+             for c in (a + b for a in "abcdef" for b in "ghijk")]
+    other = [f"Posted by the {' '.join(c * k for k in range(1, 12))}" for c in "lmnopqrstuvw"]
+    found = by_id(drop_templates(table(spark, texts + other), min_docs=10))
+    assert sum(found[i]["line_dropped"] for i in range(30)) == 29
+    assert [found[30 + i]["text"] for i in range(12)] == other
+
+
 def test_fingerprints_of_edited_texts(spark, texts):
     docs = table(spark, texts)
     found = by_id(compare_with_next(docs, band_lexicon(docs), 4))
