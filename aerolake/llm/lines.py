@@ -5,7 +5,7 @@ tokens, lead to a leaf.  Tokens with digits count as variable fields from the
 start.  Of the tokens after the first, one that enough documents have in the same
 place under the same leaf is a constant part of a template; any other is a variable
 field.  A line follows a recurring template if at least half of these tokens are
-constant.
+constant.  Lines that are equal word for word need no template.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ NEWLINE = 10
 class Lines:
     """The template tree's nodes for every line with words in a batch of texts.
 
-    ``leaf``, ``size``, ``line`` and ``row`` hold each such line's leaf, number of
-    tokens, place among all lines, and text.  ``token`` names the tokens after the
+    ``leaf``, ``whole``, ``size``, ``line`` and ``row`` hold each such line's leaf,
+    name of all its words, number of tokens, place among all lines, and text.  ``token`` names the tokens after the
     first ones by leaf, position and word; ``at`` is the index of the line that each
     is in.  ``first_line`` is each text's first line.
     """
@@ -45,7 +45,7 @@ class Lines:
         begin = np.flatnonzero(np.diff(line, prepend=-1))
         self.size = np.diff(np.append(begin, len(line)))
         self.line, self.row = line[begin], words.row[begin]
-        self.leaf = self.token = np.empty(0, np.uint64)
+        self.leaf = self.whole = self.token = np.empty(0, np.uint64)
         self.at = np.empty(0, np.int64)
         if not len(line):
             return
@@ -53,12 +53,17 @@ class Lines:
         weight = powers(int(self.size.max()) + 2)
         token = np.where(digits[words.start + words.length] > digits[words.start], FIELD, words.hash)
         token = mix(token + weight[place + 1])
+        self.whole = mix(np.add.reduceat(mix(words.hash + weight[place + 1]), begin) ^ FIELD)
         first = place < LEADING
         self.leaf = mix(np.add.reduceat(np.where(first, token, np.uint64(0)), begin) + self.size.astype(np.uint64))
         self.at = np.repeat(np.arange(len(begin)), self.size)[~first]
         self.token = mix(token[~first] + self.leaf[self.at] * weight[1])
 
 
+def _line_keys(found: Lines) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([found.leaf, found.whole]), np.concatenate([found.row, found.row])
+
+
 def _ask(chunk: int, key: np.ndarray, row: np.ndarray, ranges: int) -> pa.RecordBatch:
     """Send each distinct key with the number of a chunk's documents that have it."""
     keys, place = np.unique(key, return_inverse=True)
@@ -75,9 +80,12 @@ def _told(key: np.ndarray, row: np.ndarray, back: pa.Table) -> tuple[np.ndarray,
     return count[place], (own[place] == 1) & (row[first[place]] == row)
 
 
-def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
+def drop_templates(docs: DataFrame, min_docs: int = 10, min_copies: int | None = None) -> DataFrame:
     """Documents without the lines whose template recurs in ``min_docs`` documents or more.
 
+    Lines that ``min_copies`` documents or more have word for word also go, from all
+    but the first of these; without it, they only go if they follow a template.
+
     The first document with a constant part of a template keeps its line, so of
     what a template's lines have in common, the corpus keeps one copy.  Takes any table with
     a ``text`` column and returns its columns, with dropped lines taken out of
@@ -88,29 +96,30 @@ def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """
     docs = docs.drop("line_count", "line_dropped")
     chunks = chunked(docs)
-    ranges, token_ranges = key_ranges(chunks, 0.02), key_ranges(chunks, 0.2)
+    ranges, token_ranges = key_ranges(chunks, 0.04), key_ranges(chunks, 0.2)
 
     def ask(batches):
         for batch in batches:
             for chunk, body in zip(batch["chunk"].to_pylist(), batch["body"]):
                 found = Lines(unpack(body.as_buffer())["text"])
-                yield _ask(chunk, found.leaf, found.row, ranges)
+                yield _ask(chunk, *_line_keys(found), ranges)
 
     def ask_tokens(chunk: int, table: pa.Table, back: pa.Table) -> pa.Table:
         found = Lines(table["text"])
-        asks = (_told(found.leaf, found.row, back)[0] >= min_docs)[found.at]
+        asks = (_told(*_line_keys(found), back)[0] >= min_docs)[found.at]
         return pa.Table.from_batches([_ask(chunk, found.token[asks], found.row[found.at[asks]], token_ranges)])
 
     names = list(docs.columns)
 
     def cut(chunk: int, table: pa.Table, back: pa.Table) -> pa.Table:
         found = Lines(table["text"])
-        of_leaves = pa.compute.less(back["part"], ranges)
-        count, newest = _told(found.leaf, found.row, back.filter(of_leaves))
+        of_lines = pa.compute.less(back["part"], ranges)
+        (count, copies), (newest, original) = (
+            np.split(x, 2) for x in _told(*_line_keys(found), back.filter(of_lines)))
         follows = count >= min_docs
         asked = follows[found.at]
         at = found.at[asked]
-        count, first = _told(found.token[asked], found.row[at], back.filter(pa.compute.invert(of_leaves)))
+        count, first = _told(found.token[asked], found.row[at], back.filter(pa.compute.invert(of_lines)))
         constant = count >= min_docs
         follows &= 2 * np.bincount(at[constant], minlength=len(follows)) >= found.size - LEADING
         # A line stays where a constant part of it, or its leaf if it has no more, is met for the first time.
@@ -118,6 +127,8 @@ def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
         newest[at[constant & first]] = True
         drop = np.zeros(int(found.count.sum()), bool)
         drop[found.line[follows & ~newest]] = True
+        if min_copies is not None:
+            drop[found.line[(copies >= min_copies) & ~original]] = True
         ends = np.concatenate([[0], np.cumsum(drop)])
         dropped = ends[found.first_line + found.count] - ends[found.first_line]
         texts = table["text"].to_pylist()
@@ -130,7 +141,7 @@ def drop_templates(docs: DataFrame, min_docs: int = 10) -> DataFrame:
             "line_dropped": pa.array(dropped, pa.int64())})
 
     # Only lines under a common leaf can follow a template, so only their tokens are counted.
-    leaves = stored(totals(chunks.select("chunk", "body").mapInArrow(ask, SENT)), "leaf-counts")
-    tokens = totals(with_answers(chunks, leaves, ask_tokens, SENT)).withColumn("part", F.col("part") + ranges)
+    lines = stored(totals(chunks.select("chunk", "body").mapInArrow(ask, SENT)), "line-counts")
+    tokens = totals(with_answers(chunks, lines, ask_tokens, SENT)).withColumn("part", F.col("part") + ranges)
     schema = docs.withColumns({"line_count": F.lit(0).cast("long"), "line_dropped": F.lit(0).cast("long")}).schema
-    return with_answers(chunks, leaves.union(tokens), cut, schema)
+    return with_answers(chunks, lines.union(tokens), cut, schema)

@@ -94,8 +94,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def template_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that follow a template found in ten documents or more."""
-    found = drop_templates(_documents(spark, folder, "text"))
+    """Documents without repeated lines and those that follow a template found in ten documents or more."""
+    found = drop_templates(_documents(spark, folder, "text"), min_copies=2)
     return found.select("doc_id", F.col("line_count").alias("n_lines"), F.col("line_dropped").alias("n_dropped"), "text")
 
 

@@ -31,8 +31,8 @@ def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take lines that follow a common template out of all but the first document that has them."""
-    return with_length(drop_templates(docs), docs.columns)
+    """Take repeated lines, and those that follow a common template, out of all but the first document with them."""
+    return with_length(drop_templates(docs, min_copies=2), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from aerolake.llm import backoff, simhash, vectors, warc
 from aerolake.llm.imatch import band_lexicon, compare_with_next
 from aerolake.llm.language import fit_centroids, identify
@@ -251,6 +252,14 @@ def test_templates_with_scattered_fields_are_found(spark):
     assert [found[30 + i]["text"] for i in range(12)] == other
 
 
+def test_equal_lines_stay_in_one_document(spark):
+    docs = table(spark, ["one line here\nshared by two of them", "shared by  two of them\n\nanother", "\nanother one"])
+    found = by_id(corpus_pipeline.drop_template_lines(spark, docs, ""))
+    assert sorted(found[i]["text"].count("shared") for i in range(2)) == [0, 1]
+    assert "one line here" in found[0]["text"] and found[1]["text"].endswith("\nanother")
+    assert found[2]["text"] == "\nanother one"
+
+
 def test_fingerprints_of_edited_texts(spark, texts):
     docs = table(spark, texts)
     found = by_id(compare_with_next(docs, band_lexicon(docs), 4))
