@@ -36,11 +36,16 @@ def drop_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_groups(docs, shingle=3, distance=3)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates: by smallest id, then by a hash of the text.
+
+    Ids may be missing or shared by different texts; documents without one come last.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = near_groups(docs.select(name.alias("doc_id"), "text"), shingle=3, distance=3)
+    kept = groups.select(F.col("component_id.doc_id").alias("kept_id"), F.col("component_id.text").alias("kept_text")).distinct()
+    named = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("hash"))
+    found = named.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_text")), "left_semi")
+    return found.dropDuplicates(["doc_id", "hash"]).select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

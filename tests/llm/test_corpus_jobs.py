@@ -141,6 +141,16 @@ def test_simhash_groups_match_all_pairs(spark, texts):
     assert found[texts.index("")]["print"] == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(9999)}" for _ in range(80)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (9, a), (8, e), (5, e), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"] or "") for r in found) == Counter(
+        [(9, a), (None, b), (7, c), (7, d), (5, e), (None, "")])
+
+
 def test_thresholds_spend_the_whole_distance():
     rng = np.random.default_rng(1)
     prints = rng.integers(-2**63, 2**63, 5000)
