@@ -39,12 +39,13 @@ def unpack(body: bytes) -> pa.Table:
 
 
 def groups_of(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
-    """Regroup record batches into tables of about ``limit`` text bytes, at least a row each."""
+    """Regroup record batches into tables of about ``limit`` text bytes or list entries, at least a row each."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
         text = batch.column(batch.schema.get_field_index(column))
-        lengths = pa.compute.binary_length(text).fill_null(0).to_numpy(zero_copy_only=False)
+        measure = pa.compute.list_value_length if pa.types.is_list(text.type) else pa.compute.binary_length
+        lengths = measure(text).fill_null(0).to_numpy(zero_copy_only=False)
         ends, begin = np.cumsum(lengths), 0
         while begin < len(batch):
             before = ends[begin - 1] if begin else 0

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.llm.alignment import align_tokens, count_links
 from aerolake.llm.backoff import score_texts
 from aerolake.llm.imatch import band_lexicon, compare_with_next
 from aerolake.llm.language import fit_centroids, identify
@@ -106,3 +107,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     return found.select(F.expr(f"try_cast(own AS {kind.simpleString()})").alias("page_id"), "payload_bytes", "payload_digest",
                         "record_type", F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, and how usual its token pairs are."""
+    files = os.environ["TOKENIZER_DIR"]
+    found = align_tokens(_documents(spark, folder, "text"), os.path.join(files, "byte_bpe_50k.json"),
+                         os.path.join(files, "piece_bpe_32k.model"))
+    groups = F.col("token_groups")
+    found = found.select(
+        "doc_id", "tokens_a", "tokens_b", F.when(groups == "", 0).otherwise(1 + F.length(groups) - F.length(F.replace(groups, F.lit(";")))).cast("long").alias("n_groups"),
+        F.aggregate("token_links", F.lit(0).cast("long"), lambda n, link: n + link.times).alias("n_links"),
+        F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "token_links")
+    return count_links(found).select(
+        "doc_id", F.col("tokens_a").alias("n_a"), F.col("tokens_b").alias("n_b"), "n_groups", "n_links",
+        F.col("link_best").alias("n_best"), F.col("link_sum").alias("count_sum"), "groups_sha256")

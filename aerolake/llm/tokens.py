@@ -30,7 +30,7 @@ def _replaying(path: str) -> Memory:
 
 
 @cache
-def _library(path: str) -> Memory:
+def byte_level_ids(path: str) -> Memory:
     """Encodes with the vocabulary of a tokenizer file, added tokens left out, so their strings are plain text."""
     tokenizer = Tokenizer.from_file(path)
     special, byte = set(tokenizer.get_added_tokens_decoder()), byte_of_letter()
@@ -96,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = 2048, end: int = 0
     """
 
     def run(batches):
-        for table, found, sizes in encoded(batches, "text", _library(tokenizer)):
+        for table, found, sizes in encoded(batches, "text", byte_level_ids(tokenizer)):
             ends = np.cumsum(sizes)
             flat = np.insert(found, ends, end).astype("<u4")
             sizes = sizes + 1
