@@ -19,6 +19,7 @@ from aerolake.llm.substrings import drop_repeats
 from aerolake.llm.tokens import decode_ids, encode_texts, token_pieces
 from aerolake.llm.vectors import near_vectors
 from aerolake.llm.warc import read_packages, write_packages
+from aerolake.llm.wrappers import extract_text
 from aerolake.session import work_dir
 
 
@@ -122,3 +123,9 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return count_links(found).select(
         "doc_id", F.col("tokens_a").alias("n_a"), F.col("tokens_b").alias("n_b"), "n_groups", "n_links",
         F.col("link_best").alias("n_best"), F.col("link_sum").alias("count_sum"), "groups_sha256")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without what surrounds it."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url", "html")
+    return extract_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
