@@ -19,8 +19,14 @@ from aerolake.llm.substrings import drop_repeats
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in none of the labelled languages, or have no letters."""
-    return identify(docs, fit_centroids(docs)).where(~F.col("lang_rejected")).select(*docs.columns)
+    """Drop documents that are in none of the labelled languages, or have no letters.
+
+    Without any label there is no language to compare with, and all documents stay.
+    """
+    model = fit_centroids(docs) if "lang" in docs.columns else None
+    if model is None:
+        return docs
+    return identify(docs, model).where(~F.col("lang_rejected")).select(*docs.columns)
 
 
 def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
