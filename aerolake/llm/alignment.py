@@ -21,16 +21,15 @@ from tokenizers import Tokenizer
 
 from aerolake.llm.exchange import groups_of, pack, unpack
 from aerolake.llm.merges import byte_of_letter
-from aerolake.llm.pretokens import BATCH_BYTES, Memory, Pieces
+from aerolake.llm.pretokens import Memory, Pieces
 from aerolake.llm.storage import stored
 from aerolake.llm.tokens import byte_level_ids
 from aerolake.llm.words import run_hashes
 
 WORK = 256
-#: Links counted together before they leave a task.
-CHUNK_LINKS = 1 << 20
+#: Text aligned at a time, and links counted together before they leave a task.
+BATCH_BYTES, CHUNK_LINKS = 1 << 19, 1 << 19
 GAP = 0x110000
-LINKS = "array<struct<a: int, b: int, times: int>>"
 
 
 def diagonals(a: np.ndarray, b: np.ndarray, work: int) -> np.ndarray:
@@ -134,15 +133,10 @@ def _ids(texts: list[str], pieces: type[Pieces], memory: Memory) -> tuple[np.nda
 
 
 def _linked(a: np.ndarray, b: np.ndarray, doc: np.ndarray, rows: int) -> pa.ListArray:
-    """Per text, its distinct pairs of overlapping tokens with how often each occurs."""
-    order = np.lexsort((a << 32 | b, doc))
-    a, b, doc = a[order], b[order], doc[order]
-    head = np.ones(len(a), bool)
-    head[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (doc[1:] != doc[:-1])
-    first = np.flatnonzero(head)
-    times = np.diff(np.append(first, len(a)))
-    pairs = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (a[first], b[first], times)], ["a", "b", "times"])
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[first], np.arange(rows + 1)), pa.int32()), pairs)
+    """Per text, its pairs of overlapping tokens in order of their ids."""
+    pair = a << 32 | b
+    pair = pair[np.lexsort((pair, doc))]
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(rows + 1)), pa.int32()), pa.array(pair))
 
 
 def align_tokens(docs: DataFrame, tokenizer: str, model: str, text: str = "text") -> DataFrame:
@@ -154,7 +148,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, text: str = "text"
 
     * ``tokens_a``, ``tokens_b``: how many tokens either has;
     * ``token_groups``: ids in order, as ``a1,a2|b1;a3|b2,b3``; a group ends where tokens of both end;
-    * ``token_links``: the distinct pairs of overlapping tokens and how often each occurs.
+    * ``token_links``: an entry a * 2**32 + b for every pair of overlapping tokens, in ascending order.
 
     Null and empty texts, and those that B doesn't give back byte for byte, have
     no tokens.  Input columns of the new names are replaced.  Rows are handled
@@ -196,30 +190,30 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, text: str = "text"
                 "token_groups": pa.array(groups, pa.string()), "token_links": links}).to_batches()
 
     schema = docs.select(*rest, F.lit(0).cast("long").alias("tokens_a"), F.lit(0).cast("long").alias("tokens_b"),
-                         F.lit("").alias("token_groups"), F.lit(None).cast(LINKS).alias("token_links")).schema
+                         F.lit("").alias("token_groups"), F.array(F.lit(0).cast("long")).alias("token_links")).schema
     return docs.mapInArrow(run, schema)
 
 
 def _counted(table: pa.Table, links: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per link its text and its pair's number; the distinct pairs, and how many texts have each."""
     column = table[links].combine_chunks()
-    column = column.fill_null([]) if column.null_count else column
-    pair = column.flatten()
-    doc = np.repeat(np.arange(len(table)), pa.compute.list_value_length(column).to_numpy(zero_copy_only=False))
-    key = pair.field("a").to_numpy().astype(np.int64) << 32 | pair.field("b").to_numpy()
-    pairs, own, texts = np.unique(key, return_inverse=True, return_counts=True)
-    return doc, own, pairs, texts
+    sizes = pa.compute.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False)
+    doc, pair = np.repeat(np.arange(len(table)), sizes), column.flatten().to_numpy()
+    pairs, own = np.unique(pair, return_inverse=True)
+    first = np.ones(len(pair), bool)
+    first[1:] = (pair[1:] != pair[:-1]) | (doc[1:] != doc[:-1])
+    return doc, own, pairs, np.bincount(own[first], minlength=len(pairs))
 
 
 def count_links(docs: DataFrame, links: str = "token_links") -> DataFrame:
     """Judge every text's token pairs by how many texts of the whole table have them.
 
-    ``links`` holds each text's distinct pairs, as ``align_tokens`` gives them.
+    ``links`` holds each text's pairs in ascending order, as ``align_tokens`` gives them.
     It is replaced by ``link_sum``, the number of texts summed over all links,
     and ``link_best``, how many links have the highest number among the pairs with
     the same token A (ties included).  Null or empty lists give zeros.
 
-    A task adds up the pairs of about a million links before it sends them on, and
+    A task adds up the pairs of about half a million links before it sends them on, and
     gets each of these pairs back once; no pair's texts meet in one place.
     """
     docs = docs.drop("link_sum", "link_best")
@@ -249,12 +243,11 @@ def count_links(docs: DataFrame, links: str = "token_links") -> DataFrame:
         table = unpack(chunk["body"][0].as_buffer())
         doc, own, _, _ = _counted(table, links)
         back = back.sort_by("pair")
-        times = table[links].combine_chunks().flatten().field("times").to_numpy()
         total, top = back["total"].to_numpy(), back["best"].to_numpy(zero_copy_only=False)
         out = {"link_sum": np.zeros(len(table), np.int64), "link_best": np.zeros(len(table), np.int64)}
         if len(own):
-            np.add.at(out["link_sum"], doc, times * total[own])
-            np.add.at(out["link_best"], doc, times * top[own])
+            np.add.at(out["link_sum"], doc, total[own])
+            np.add.at(out["link_best"], doc, top[own])
         return pa.table({c: table[c] for c in rest} | out)
 
     schema = docs.select(*rest, F.lit(0).cast("long").alias("link_sum"), F.lit(0).cast("long").alias("link_best")).schema

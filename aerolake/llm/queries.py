@@ -118,7 +118,7 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     groups = F.col("token_groups")
     found = found.select(
         "doc_id", "tokens_a", "tokens_b", F.when(groups == "", 0).otherwise(1 + F.length(groups) - F.length(F.replace(groups, F.lit(";")))).cast("long").alias("n_groups"),
-        F.aggregate("token_links", F.lit(0).cast("long"), lambda n, link: n + link.times).alias("n_links"),
+        F.size("token_links").cast("long").alias("n_links"),
         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "token_links")
     return count_links(found).select(
         "doc_id", F.col("tokens_a").alias("n_a"), F.col("tokens_b").alias("n_b"), "n_groups", "n_links",

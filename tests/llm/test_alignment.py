@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import sentencepiece
@@ -19,12 +20,18 @@ SPELLED = "two  spaces\tand\n\n lines", " leading", "trailing  ", " ", "   ", "<
 WITHOUT_TOKENS = None, "", "a▁b"
 
 
+@cache
+def libraries() -> tuple[Tokenizer, sentencepiece.SentencePieceProcessor]:
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    return tokenizer, sentencepiece.SentencePieceProcessor(model_file=MODEL)
+
+
 def plain(text: str | None) -> tuple[list, list]:
     """Both encodings of a whole text, as ids with their bytes."""
     if not text:
         return [], []
-    tokenizer, model = Tokenizer.from_file(TOKENIZER), sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    tokenizer.encode_special_tokens = True
+    tokenizer, model = libraries()
     byte = byte_of_letter()
     a = [(i, bytes(byte[c] for c in tokenizer.id_to_token(i)))
          for i in tokenizer.encode(" " + text, add_special_tokens=False).ids]
@@ -90,7 +97,7 @@ def test_groups_links_and_counts_match_a_plain_version(spark):
     for (a, _), n in having.items():
         best[a] = max(best[a], n)
     for i, own in links.items():
-        assert {(x["a"], x["b"]): x["times"] for x in found[i]["token_links"]} == own
+        assert found[i]["token_links"] == sorted(a << 32 | b for a, b in own.elements())
         assert judged[i]["link_sum"] == sum(n * having[p] for p, n in own.items())
         assert judged[i]["link_best"] == sum(n for p, n in own.items() if having[p] == best[p[0]])
 
