@@ -83,19 +83,24 @@ def approx_stations_per_city_day(processed: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def reading_level_daily_summary(processed_with_pos: DataFrame) -> DataFrame:
-    """Daily summary counting each physical reading once.
+def distinct_readings(processed_with_pos: DataFrame) -> DataFrame:
+    """Each physical reading once.
 
     A reading is (city, location, parameter, measurement_time); repeat polls
     and republished copies collapse to the value of the earliest log position.
     """
-    readings = (
+    return (
         processed_with_pos.where(F.col("measurement_time").isNotNull())
         .groupBy("city", "location", "parameter", "measurement_time")
         .agg(F.min_by(F.struct("value", "event_date"),
                       F.struct("kafka_partition", "kafka_offset", "pos")).alias("r"))
-        .select("city", "parameter", "measurement_time", "r.value", "r.event_date")
+        .select("city", "location", "parameter", "measurement_time", "r.value", "r.event_date")
     )
+
+
+def reading_level_daily_summary(processed_with_pos: DataFrame) -> DataFrame:
+    """Daily summary counting each physical reading once."""
+    readings = distinct_readings(processed_with_pos)
     return readings.groupBy("event_date", "city", "parameter").agg(
         F.avg("value").alias("avg_value"),
         F.max("value").alias("max_value"),

@@ -73,7 +73,7 @@ def records_as_raw(records: DataFrame) -> DataFrame:
 
 def parse_messages(raw: DataFrame) -> DataFrame:
     """One row per record whose payload is a JSON object, with the envelope fields."""
-    d = decode_payload(raw).where("is_object")
+    d = decode_payload(raw.where("payload IS NOT NULL")).where("is_object")
     m = F.col("doc.result.measurements")
     return d.select(
         F.col("kafka_partition").alias("partition"),
@@ -91,7 +91,7 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
 def flatten_measurements(raw: DataFrame) -> DataFrame:
     """One row per measurement entry in array order; an empty list gives one null row."""
-    d = decode_payload(raw).where("is_object")
+    d = decode_payload(raw.where("payload IS NOT NULL")).where("is_object")
     flat = d.select(
         F.col("kafka_partition").alias("partition"),
         F.col("kafka_offset").alias("offset"),
@@ -205,7 +205,7 @@ def processed_with_pos(raw: DataFrame, as_of=None) -> DataFrame:
     used, otherwise ``as_of`` is stamped.  Equal content ids keep the earliest
     array entry.
     """
-    d = decode_payload(raw).where("is_object")
+    d = decode_payload(raw.where("payload IS NOT NULL")).where("is_object")
     ingested = F.col("ingested_at") if "ingested_at" in raw.columns else as_of_literal(as_of)
     d = d.select("kafka_timestamp", "kafka_partition", "kafka_offset",
                  ingested.alias("ingested_at"), "doc")

@@ -39,16 +39,22 @@ def station_silence_by_day(messages: DataFrame) -> DataFrame:
     """Per station and log day: messages and the longest gap between consecutive ones.
 
     Gaps are measured on the log time within the day (the first message of a
-    day has no gap); the window is per station and day, so a station that
-    sends a large share of the log is still split by day.
+    day has no gap).  Messages are ordered within their hour, and the hours of
+    a day by their first and last message, so no task sorts a station's day.
     """
-    m = messages.select("location", "timestamp", F.to_date("timestamp").alias("day"))
-    w = Window.partitionBy("location", "day").orderBy("timestamp")
-    gap = (F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(w))) / 1_000_000
-    g = m.withColumn("gap_s", gap)
-    return g.groupBy("day", "location").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.max("gap_s").alias("longest_gap_s"),
+    m = messages.select("location", "timestamp", F.date_trunc("hour", "timestamp").alias("hour"))
+    inside = Window.partitionBy("location", "hour").orderBy("timestamp")
+
+    def seconds(later, earlier):
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
+
+    hours = m.withColumn("gap_s", seconds(F.col("timestamp"), F.lag("timestamp").over(inside))).groupBy("location", "hour").agg(
+        F.count(F.lit(1)).alias("messages"), F.max("gap_s").alias("gap_s"),
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).withColumn("day", F.to_date("hour"))
+    across = Window.partitionBy("location", "day").orderBy("hour")
+    return hours.withColumn("before_s", seconds(F.col("first"), F.lag("last").over(across))).groupBy("day", "location").agg(
+        F.sum("messages").alias("messages"),
+        F.max(F.greatest("gap_s", "before_s")).alias("longest_gap_s"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.operators import daily, messages
+from aerolake.operators import daily, hourly, messages
 from aerolake.plans.common import DEFAULT_AS_OF, processed_rows, raw_log
 
 
@@ -82,6 +82,16 @@ def reading_level_daily_summary(spark: SparkSession, lake_dir: str) -> DataFrame
         processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True))
 
 
+def city_trailing_day_means(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Mean of each pollutant over the 24 hours before every full hour, per city, each reading counted once."""
+    return hourly.trailing_means(daily.distinct_readings(processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True)))
+
+
+def hours_to_refetch(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Ranges of hours that a station skipped for a pollutant, to fetch again after an outage."""
+    return hourly.missing_hours(daily.distinct_readings(processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True)))
+
+
 # Daily means above which a day is reported, by parameter name.
 EXCEEDANCE_LIMITS = {"pm25": 15.0, "pm10": 45.0, "co": 4.0}
 
@@ -254,16 +264,43 @@ SELECT event_date, city,
   coalesce(sum(n) FILTER (WHERE parameter = 'co'), 0) AS co_count
 FROM cur GROUP BY event_date, city"""
 
-READING_LEVEL_DAILY_SUMMARY_SQL = "WITH " + PROCESSED_CTE_SQL + """, readings AS (
+READINGS_CTE_SQL = PROCESSED_CTE_SQL + """, readings AS (
   SELECT * FROM processed WHERE measurement_time IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY city, location, parameter, measurement_time
                              ORDER BY kafka_partition, kafka_offset, pos) = 1
-)
+)"""
+
+READING_LEVEL_DAILY_SUMMARY_SQL = "WITH " + READINGS_CTE_SQL + """
 SELECT event_date, city, parameter, avg(value) AS avg_value, max(value) AS max_value,
        min(value) AS min_value, count(*) AS readings,
        max(measurement_time) AS last_measurement_time
 FROM readings GROUP BY ALL"""
 
+# Windows looked up hour by hour among the readings themselves.
+CITY_TRAILING_DAY_MEANS_SQL = "WITH " + READINGS_CTE_SQL + """, hours AS (
+  SELECT DISTINCT city, parameter, date_trunc('hour', measurement_time) + to_hours(n::INTEGER) AS hour_end
+  FROM readings, range(25) r(n)
+)
+SELECT h.city, h.parameter, hour_end, avg(value) AS avg_value, count(*) AS readings,
+  count(DISTINCT floor((epoch_us(hour_end) - epoch_us(measurement_time)) / 3600000000))::INTEGER AS hours_covered
+FROM hours h JOIN readings r ON h.city IS NOT DISTINCT FROM r.city AND h.parameter = r.parameter
+ AND measurement_time > hour_end - INTERVAL 24 HOUR AND measurement_time <= hour_end
+GROUP BY ALL"""
+
+# Every hour of a station's span, less the covered ones, in unbroken runs.
+HOURS_TO_REFETCH_SQL = "WITH " + READINGS_CTE_SQL + """, covered AS (
+  SELECT DISTINCT city, location, parameter, to_timestamp(ceil(epoch_us(measurement_time) / 3600000000) * 3600) AT TIME ZONE 'UTC' AS hour
+  FROM readings
+), spans AS (
+  SELECT city, location, parameter, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS hour
+  FROM (SELECT city, location, parameter, min(hour) AS first, max(hour) AS last FROM covered GROUP BY ALL)
+), missing AS (
+  SELECT *, hour - to_hours(row_number() OVER (PARTITION BY city, location, parameter ORDER BY hour)) AS run
+  FROM (SELECT * FROM spans EXCEPT SELECT * FROM covered)
+)
+SELECT city, location, parameter, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS hours
+FROM missing GROUP BY city, location, parameter, run"""
+
 POLLUTANT_EXCEEDANCE_DAYS_SQL = f"""
 SELECT event_date, city, parameter, avg_value, limit_value, readings
 FROM ({READING_LEVEL_DAILY_SUMMARY_SQL})
