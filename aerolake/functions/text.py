@@ -25,8 +25,15 @@ def double_text(col: Column) -> Column:
 
     Spark prints very large and very small doubles in scientific form
     (``1.5E-7``); its digits are kept and the point is put where the exponent says.
+    Some Java versions print more digits than needed, so where there are 16 or
+    more, the shortest rounding that reads back to the same double is taken.
     """
     text = col.cast("string")
+    shorter = F.coalesce(*(F.when(F.format_string(f"%.{n}E", col).cast("double") == col, F.format_string(f"%.{n}E", col))
+                           for n in range(13, 17)))
+    shorter = F.regexp_replace(F.regexp_replace(shorter, r"\.?0+E", "E"), r"E\+?(-?)0*(\d)", "E$1$2")
+    text = F.when(text.contains("E") & (F.length(F.regexp_replace(text, r"E.*|[-.]", "")) >= 16),
+                  F.coalesce(shorter, text)).otherwise(text)
     sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     power = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
     digits = F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E", 1), r"\.0$|\.", "")

@@ -36,14 +36,31 @@ def rows_as_json(df: DataFrame, key_columns: list[str] | None = None,
     return df.select(*keys, js)
 
 
+def _comment(depth: int) -> str:
+    """A bracketed comment with others inside it, up to ``depth`` deep."""
+    inner = "|" + _comment(depth - 1) if depth else ""
+    return rf"/\*(?:[^*/]++|\*(?!/)|/(?!\*){inner})*+\*/"
+
+
 # Comments, literals and quoted identifiers, found from left to right so that a
 # quote inside a comment opens nothing and a dash inside a literal comments nothing.
-_QUIET = (r"(?s)'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`|/\*.*?\*/|--[^\n]*+")
-# Innermost parentheses; as many rounds of them are folded as statements nest.
-_INNER, _NESTING = r"\([^()]*+\)", 24
+_QUIET = (r"(?s)'(?:[^'\\]++|\\.)*+'|\"(?:[^\"\\]++|\\.)*+\"|`[^`]*+`|" + _comment(12) + r"|--[^\n]*+")
 _QUERY_WORDS = ("select", "values", "table", "from")
 
 
+def outside_parentheses(sql: Column) -> Column:
+    """The text outside all parentheses, with ``#`` for each outermost pair, however deep they nest."""
+
+    def step(state: Column, piece: Column) -> Column:
+        opens, closes = piece.startswith("("), piece.startswith(")")
+        depth = state.depth + F.when(opens, 1).when(closes, -1).otherwise(0)
+        outer = F.when(closes, F.concat(F.lit("#"), F.substr(piece, F.lit(2)))).otherwise(piece)
+        return F.struct(depth.alias("depth"), F.concat(state.text, F.when(depth == 0, outer).otherwise("")).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.split(sql, "(?=[()])"), start, step, lambda state: state.text)
+
+
 def statement_kind(sql: Column) -> Column:
     """``query``, ``show``, ``describe``, ``explain`` or ``rejected`` for SQL text.
 
@@ -57,9 +74,7 @@ def statement_kind(sql: Column) -> Column:
     one = F.regexp_replace(F.regexp_replace(s, r"(?U)^\s+|\s+\z", ""), r"(?U)\s*;\z", "")
     start = F.lower(F.regexp_extract(one, r"^([A-Za-z]+)", 1))
     first = F.lower(F.regexp_extract(one, r"(?U)^[\s(]*([A-Za-z]+)", 1))
-    folded = one
-    for _ in range(_NESTING):
-        folded = F.regexp_replace(folded, _INNER, "#")
+    folded = outside_parentheses(one)
     # After its common tables, each "name AS #", a WITH has its main statement's first word or parenthesis.
     main = F.lower(F.regexp_extract(folded, r"(?isU)#\s*(?!as\b)([A-Za-z]+|#)", 1))
     inserts = one.rlike(r"(?isU)\binsert\s+(into|overwrite)\b")

@@ -308,10 +308,10 @@ def test_status_thresholds(spark):
 
 def test_double_text_matches_shortest_repr(spark):
     from aerolake.functions.text import double_text
-    vals = [10.0, 62.7, 0.012, 1e7, 1e-4, -999.0, 12345678.9, 3.14159e-7, 0.0, -0.0]
+    vals = [2e23, 10.0, 62.7, 0.012, 1e7, 1e-4, -999.0, 12345678.9, 3.14159e-7, 0.0, -0.0]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = [r.s for r in df.select(double_text(F.col("v")).alias("s")).collect()]
-    assert got == ["10.0", "62.7", "0.012", "10000000.0", "0.0001", "-999.0", "12345678.9",
+    assert got == ["200000000000000000000000.0", "10.0", "62.7", "0.012", "10000000.0", "0.0001", "-999.0", "12345678.9",
                    "0.000000314159", "0.0", "-0.0"]
 
 

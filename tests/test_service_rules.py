@@ -40,6 +40,8 @@ KINDS = [
     ("WITH a AS (SELECT 1) DELETE FROM t", "rejected"),
     ("WITH a AS (SELECT 1) (SELECT * FROM a)", "query"),
     ("(SELECT ';' ) UNION ALL (SELECT \"--\");", "query"),
+    ("WITH a AS (" + "(" * 60 + "SELECT 1" + ")" * 60 + ") SELECT * FROM a", "query"),
+    ("/* a /* don't */ b */ SELECT '/* x'", "query"), ("SELECT " + "(1)+" * 20_000 + "1", "query"),
     ("/* x */ show tables", "show"), ("DESC t", "describe"), ("EXPLAIN SELECT 1", "explain"),
     ("SELECT '" + "a" * 50_000 + "'", "query"), ("DROP TABLE x", "rejected"), ("  ", "rejected"), (None, "rejected"),
 ]
