@@ -7,9 +7,11 @@ and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.functions.text import unicode_trim
+
 CURATED_KEYS = ["event_date", "city", "parameter", "unit"]
 CURATED_MEASURES = ["avg_value", "max_value", "min_value", "sample_count",
                     "last_measurement_time"]
@@ -92,9 +94,9 @@ def distinct_readings(processed_with_pos: DataFrame) -> DataFrame:
     return (
         processed_with_pos.where(F.col("measurement_time").isNotNull())
         .groupBy("city", "location", "parameter", "measurement_time")
-        .agg(F.min_by(F.struct("value", "event_date"),
+        .agg(F.min_by(F.struct("value", "unit", "event_date"),
                       F.struct("kafka_partition", "kafka_offset", "pos")).alias("r"))
-        .select("city", "location", "parameter", "measurement_time", "r.value", "r.event_date")
+        .select("city", "location", "parameter", "measurement_time", "r.value", "r.unit", "r.event_date")
     )
 
 
@@ -110,6 +112,29 @@ def reading_level_daily_summary(processed_with_pos: DataFrame) -> DataFrame:
     )
 
 
+def common_unit_value(parameter: Column, value: Column, unit: Column) -> Column:
+    """Particulates in micrograms a cubic metre and carbon monoxide in ppm, however the unit is spelt; null for other units."""
+    unit = F.lower(unicode_trim(unit))
+    return F.when(parameter.isin("pm25", "pm10") & unit.rlike(r"^[u\u00b5\u03bc]g/m[3\u00b3]\z"), value).when(
+        parameter == "co", F.when(unit == "ppm", value).when(unit == "ppb", value / 1000))
+
+
+def monthly_city_ranking(readings: DataFrame) -> DataFrame:
+    """Cities by their mean of each tracked pollutant and month, spellings of cities and units brought together.
+
+    Readings in another unit are counted as skipped; a city needs at least one usable reading.
+    """
+    known = readings.where(F.col("parameter").isin(*TRACKED_POLLUTANTS)).select(
+        F.trunc("measurement_time", "month").alias("month"), "parameter", F.lower(unicode_trim(F.col("city"))).alias("city"),
+        common_unit_value(F.col("parameter"), F.col("value"), F.col("unit")).alias("value"))
+    means = known.where("city != ''").groupBy("month", "parameter", "city").agg(
+        F.avg("value").alias("avg_value"), F.count("value").alias("readings"), F.count_if(F.col("value").isNull()).alias("skipped"))
+    # A row per city is left here, so a month's ranking is small.
+    order = Window.partitionBy("month", "parameter").orderBy(F.round("avg_value", 6).desc())
+    return means.where("readings > 0").select("month", "parameter", "city", F.rank().over(order).alias("rank"),
+                                              "avg_value", "readings", "skipped")
+
+
 def late_arrivals_by_day(processed: DataFrame) -> DataFrame:
     """Per event day: rows, rows logged on a later day, and the longest delay in seconds."""
     late = F.to_date("kafka_timestamp") > F.col("event_date")

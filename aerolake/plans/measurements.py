@@ -87,6 +87,11 @@ def city_trailing_day_means(spark: SparkSession, lake_dir: str) -> DataFrame:
     return hourly.trailing_means(daily.distinct_readings(processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True)))
 
 
+def monthly_city_ranking(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Cities ranked by each pollutant's monthly mean, with one spelling per city and unit."""
+    return daily.monthly_city_ranking(daily.distinct_readings(processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True)))
+
+
 def hours_to_refetch(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Ranges of hours that a station skipped for a pollutant, to fetch again after an outage."""
     return hourly.missing_hours(daily.distinct_readings(processed_rows(spark, lake_dir, DEFAULT_AS_OF, with_pos=True)))
@@ -287,6 +292,22 @@ FROM hours h JOIN readings r ON h.city IS NOT DISTINCT FROM r.city AND h.paramet
  AND measurement_time > hour_end - INTERVAL 24 HOUR AND measurement_time <= hour_end
 GROUP BY ALL"""
 
+_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+MONTHLY_CITY_RANKING_SQL = "WITH " + READINGS_CTE_SQL + f""", usable AS (
+  SELECT date_trunc('month', measurement_time)::DATE AS month, parameter,
+    lower(regexp_replace(city, '{_EDGES}', '', 'g')) AS city,
+    CASE parameter || ' ' || translate(lower(regexp_replace(unit, '{_EDGES}', '', 'g')), 'µμ³', 'uu3')
+      WHEN 'pm25 ug/m3' THEN value WHEN 'pm10 ug/m3' THEN value WHEN 'co ppm' THEN value WHEN 'co ppb' THEN value / 1000 END AS v
+  FROM readings WHERE parameter IN ('pm25', 'pm10', 'co')
+), means AS (
+  SELECT month, parameter, city, avg(v) AS avg_value, count(v) AS readings, count(*) - count(v) AS skipped
+  FROM usable WHERE city <> '' GROUP BY ALL HAVING count(v) > 0
+)
+SELECT month, parameter, city,
+  1 + (SELECT count(*) FROM means o WHERE o.month = m.month AND o.parameter = m.parameter
+       AND round(o.avg_value, 6) > round(m.avg_value, 6))::INTEGER AS rank, avg_value, readings, skipped
+FROM means m"""
+
 # Every hour of a station's span, less the covered ones, in unbroken runs.
 HOURS_TO_REFETCH_SQL = "WITH " + READINGS_CTE_SQL + """, covered AS (
   SELECT DISTINCT city, location, parameter, to_timestamp(ceil(epoch_us(measurement_time) / 3600000000) * 3600) AT TIME ZONE 'UTC' AS hour

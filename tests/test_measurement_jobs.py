@@ -18,6 +18,7 @@ CASES = [
      m.READING_LEVEL_DAILY_SUMMARY_SQL),
     ("city_trailing_day_means", m.city_trailing_day_means, m.CITY_TRAILING_DAY_MEANS_SQL),
     ("hours_to_refetch", m.hours_to_refetch, m.HOURS_TO_REFETCH_SQL),
+    ("monthly_city_ranking", m.monthly_city_ranking, m.MONTHLY_CITY_RANKING_SQL),
     ("pollutant_exceedance_days", m.pollutant_exceedance_days, m.POLLUTANT_EXCEEDANCE_DAYS_SQL),
     ("late_arrivals_by_day", m.late_arrivals_by_day, m.LATE_ARRIVALS_BY_DAY_SQL),
     ("hot_station_share", m.hot_station_share, m.HOT_STATION_SHARE_SQL),

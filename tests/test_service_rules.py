@@ -13,7 +13,7 @@ from aerolake.functions.times import parse_iso_utc, parse_job_time
 from aerolake.operators.lookup import latest_by_city, rank_city_candidates
 from aerolake.operators.sqltools import statement_kind
 from aerolake.plans import stations
-from aerolake.plans.sql import run_statements
+from aerolake.plans.sql import outcomes, run_statements
 from aerolake.plans.zones import reprocess_from_raw
 
 
@@ -100,3 +100,17 @@ def test_ingestion_publishes_and_updates_gauges(spark, lake_tiny, tmp_path):
 ])
 def test_odd_values(spark, function, text, expected):
     assert spark.createDataFrame([(text,)], "c string").select(function(F.col("c"))).first()[0] == expected
+
+
+def test_statement_outcomes(spark, tmp_path):
+    slow = "SELECT count(*) FROM range(3000000) a JOIN range(3000000) b ON a.id % 7 = b.id % 7 AND a.id + b.id < 0"
+    texts = ["SELECT * FROM range(9)", "SELECT * FROM not_there", slow, "SHOW TABLES", "DROP TABLE not_there", " ", None]
+    want = ["ok", "failed", "timed_out", "ok", "rejected", "rejected", "rejected"]
+    statements = spark.createDataFrame(list(enumerate(texts)), "statement_id long, sql_text string")
+    for read_only in (True, False):
+        runs = run_statements(spark, statements, str(tmp_path / str(read_only)), 5, timeout_s=8, read_only=read_only)
+        rows = {r.statement_id: r for r in outcomes(statements, runs).collect()}
+        # With the check off, the DROP is tried and fails.
+        assert [rows[i].status for i in range(7)] == (want if read_only else [*want[:4], "failed", *want[5:]])
+        assert [rows[i].returned_rows for i in range(7)] == [5, *[None] * 6]
+        assert "not_there" in rows[1].error and rows[2].error and rows[0].error is None
