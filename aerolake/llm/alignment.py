@@ -29,6 +29,8 @@ from aerolake.llm.words import run_hashes
 WORK = 256
 #: Text aligned at a time, and links counted together before they leave a task.
 BATCH_BYTES, CHUNK_LINKS = 1 << 19, 1 << 19
+#: Words of either tokenizer that a worker remembers; two vocabularies share its memory.
+WORDS = 1 << 19
 GAP = 0x110000
 
 
@@ -102,7 +104,7 @@ class PieceModel:
                       for i, p in enumerate(pieces)]
         self.length = np.array([len(b) for b in self.bytes])
         self.space = self.model.piece_to_id("▁")
-        self.memory = Memory(self._encode)
+        self.memory = Memory(self._encode, WORDS)
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         """Ids of words with their leading spaces; the model puts a space first by itself. An unusable word has id 0 alone."""
@@ -158,7 +160,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: str, text: str = "text"
     rest = [c for c in docs.columns if c != text]
 
     def run(batches):
-        pieces, library = _piece_model(model), byte_level_ids(tokenizer)
+        pieces, library = _piece_model(model), byte_level_ids(tokenizer, WORDS)
         size_a, size_b = _byte_level(tokenizer), pieces.length
         for table in groups_of(batches, text, BATCH_BYTES):
             texts = [" " + t if t else "" for t in table[text].to_pylist()]
@@ -216,7 +218,8 @@ def count_links(docs: DataFrame, links: str = "token_links") -> DataFrame:
     A task adds up the pairs of about half a million links before it sends them on, and
     gets each of these pairs back once; no pair's texts meet in one place.
     """
-    docs = docs.drop("link_sum", "link_best")
+    # Stored first, so that the workers that made the links are done before these are counted.
+    docs = stored(docs.drop("link_sum", "link_best"), "token-links")
     rest = [c for c in docs.columns if c != links]
 
     def gather(batches):

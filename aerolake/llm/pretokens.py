@@ -22,7 +22,7 @@ from aerolake.llm.words import run_hashes
 
 OTHER, LETTER, NUMBER, SPACE, BREAK = range(5)
 SUFFIXES = ("s", "t", "m", "d", "re", "ve", "ll")
-#: Text per batch, and different pieces a worker remembers before it starts anew.
+#: Text per batch, and different pieces that a worker remembers.
 BATCH_BYTES, REMEMBERED = 2 << 20, 3_000_000
 _classes: list[np.ndarray] = []
 
@@ -75,10 +75,10 @@ class Pieces:
 
 
 class Memory:
-    """Ids of all pieces met so far, by hash."""
+    """Ids of the pieces met so far, by hash; beyond ``most`` it starts anew."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = REMEMBERED):
+        self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
@@ -87,7 +87,7 @@ class Memory:
 
     def learn(self, batches: list[Pieces]) -> None:
         """Encode the pieces that are new, all together."""
-        if len(self.keys) > REMEMBERED:
+        if len(self.keys) > self.most:
             self.clear()
         keys, texts = [], []
         for pieces in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from aerolake.llm.merges import Merges, byte_of_letter, read_ranks
-from aerolake.llm.pretokens import Memory, encoded
+from aerolake.llm.pretokens import REMEMBERED, Memory, encoded
 
 
 #: Rows decoded at a time; each id takes some tens of bytes meanwhile.
@@ -30,13 +30,13 @@ def _replaying(path: str) -> Memory:
 
 
 @cache
-def byte_level_ids(path: str) -> Memory:
+def byte_level_ids(path: str, most: int = REMEMBERED) -> Memory:
     """Encodes with the vocabulary of a tokenizer file, added tokens left out, so their strings are plain text."""
     tokenizer = Tokenizer.from_file(path)
     special, byte = set(tokenizer.get_added_tokens_decoder()), byte_of_letter()
     ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer.get_vocab().items() if i not in special}
     pieces = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-    return Memory(lambda texts: [pieces.encode_ordinary(t) for t in texts])
+    return Memory(lambda texts: [pieces.encode_ordinary(t) for t in texts], most)
 
 
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
