@@ -87,21 +87,14 @@ def evaluation_grid(keys: DataFrame, bounds: DataFrame, step_s: int = 60) -> Dat
 
     ``bounds`` is one row, so the cross join is a one-row broadcast.  Points
     are generated per key and day, so no single row expands to a whole span.
-    When ``keys`` has a ``from_ts`` column, a key's points start on that
-    timestamp's grid day (for incremental recomputation).  Adds ``k``,
-    ``eval_ts`` and the grid columns ``_start`` and ``_kmax``.
+    Adds ``k``, ``eval_ts`` and the grid columns ``_start`` and ``_kmax``.
     """
     step = step_s * US
     per_day = 86400 * US
     k = _with_bounds(keys, bounds, step_s)
     first_day = F.lit(0).cast("long")
-    if "from_ts" in keys.columns:
-        first_day = F.greatest(first_day, F.floor(
-            (F.unix_micros("from_ts") - F.col("_start")) / F.lit(per_day)).cast("long"))
-    k = k.withColumn("_days", F.sequence(first_day,
-                                         F.greatest(first_day, F.floor(
-                                             F.col("_kmax") * step / F.lit(per_day))
-                                             .cast("long"))))
+    last_day = F.floor(F.col("_kmax") * step / F.lit(per_day)).cast("long")
+    k = k.withColumn("_days", F.sequence(first_day, F.greatest(first_day, last_day)))
     k = k.select("*", F.explode("_days").alias("_d")).drop("_days")
     # Each (key, day) row expands to a day of grid points; spread those seed
     # rows over all cores so the expansion is not one task.
@@ -218,8 +211,7 @@ def compare(op: Column, x: Column, threshold: Column) -> Column:
 
 
 def alert_conditions(samples: DataFrame, rules: DataFrame, bounds: DataFrame,
-                     step_s: int = 60, lookback_s: int = 300,
-                     series_from: DataFrame | None = None) -> DataFrame:
+                     step_s: int = 60, lookback_s: int = 300) -> DataFrame:
     """Each rule evaluated for every series of its metric at each grid point.
 
     ``age`` rules compare seconds since the gauge's epoch-second value,
@@ -227,14 +219,12 @@ def alert_conditions(samples: DataFrame, rules: DataFrame, bounds: DataFrame,
     the rule's range (0.0 when no delta falls in it).  A null value gives
     false.  Rate rules and the others each read only the samples of their own
     metrics.  Output keeps ``k`` and the rule's ``hold_s`` for state tracking.
-    ``series_from`` (metric, series, from_ts) limits the evaluation to those
-    series from the grid day of ``from_ts`` on.
     """
     r = rules.select("alert", "kind", "metric", "range_s", "op", "threshold", "hold_s",
                      "severity", "service")
     is_rate = F.coalesce((F.col("kind") == "rate") & (F.col("range_s") > 0), F.lit(False))
     on_rates, on_values = r.where(is_rate), r.where(~is_rate)
-    keys = series_keys(samples) if series_from is None else series_from
+    keys = series_keys(samples)
 
     rates = rates_on_grid(samples, on_rates.select("metric", "range_s").distinct(), bounds, step_s)
     by_rate = evaluation_grid(keys.join(on_rates, "metric"), bounds, step_s).join(
@@ -271,24 +261,14 @@ def _islands(runs: DataFrame) -> DataFrame:
         F.first("severity").alias("severity"))
 
 
-def alert_states(conditions: DataFrame, step_s: int = 60,
-                 carry: DataFrame | None = None) -> DataFrame:
+def alert_states(conditions: DataFrame, step_s: int = 60) -> DataFrame:
     """Pending, firing or inactive per alert, series and time, honouring each hold.
 
     A true row belongs to the run of consecutive true rows containing it;
     with ``s`` the run's first time it is firing once ``eval_ts - s >= hold``.
-    ``carry`` (alert, series, first_k, carry_k, carry_start) continues a run
-    that was open just before ``first_k``, the first recomputed grid point.
     """
     runs = true_runs(conditions)
     isl = _islands(runs).select("alert", "series", "g", "k_start", "run_start")
-    if carry is not None:
-        isl = isl.join(carry, ["alert", "series"], "left")
-        cont = F.col("carry_k").isNotNull() & (F.col("k_start") == F.col("first_k"))
-        isl = isl.select(
-            "alert", "series", "g",
-            F.when(cont, F.col("carry_k")).otherwise(F.col("k_start")).alias("k_start"),
-            F.when(cont, F.col("carry_start")).otherwise(F.col("run_start")).alias("run_start"))
     true_rows = runs.join(isl, ["alert", "series", "g"]).select(
         "alert", "series", "eval_ts",
         F.when((F.col("k") - F.col("k_start")) * F.lit(step_s) >= F.col("hold_s"),
