@@ -52,6 +52,24 @@ def merge_curated_snapshots(curated: DataFrame) -> DataFrame:
     )
 
 
+def daily_total_revisions(processed: DataFrame) -> DataFrame:
+    """How each day's totals changed as messages arrived: a row per key and date on which rows of it became known.
+
+    Totals cover all rows known by the end of that date.  Rows are first summed up
+    by date, so the running totals pass over one row per key and date.
+    """
+    known = processed.groupBy(*CURATED_KEYS, F.to_date("kafka_timestamp").alias("known_on")).agg(
+        F.count(F.lit(1)).alias("new_rows"), F.sum("value").alias("total"), F.max("value").alias("high"), F.min("value").alias("low"))
+    order = Window.partitionBy(*CURATED_KEYS).orderBy("known_on")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = known.select(
+        *CURATED_KEYS, "known_on", F.row_number().over(order).alias("revision"), "new_rows",
+        (F.sum("total").over(so_far) / F.sum("new_rows").over(so_far)).alias("avg_value"),
+        F.max("high").over(so_far).alias("max_value"), F.min("low").over(so_far).alias("min_value"),
+        F.sum("new_rows").over(so_far).alias("sample_count"))
+    return totals.withColumn("previous_avg", F.lag("avg_value").over(order))
+
+
 def city_daily_pollutant_wide(curated: DataFrame) -> DataFrame:
     """Per city and day, the count-weighted daily mean of pm25, pm10 and co side by side."""
     aggs = []

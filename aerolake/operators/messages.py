@@ -45,20 +45,54 @@ def capture_raw(records: DataFrame, as_of) -> DataFrame:
     )
 
 
+# Texts that need a closer look: a text field with another kind of value, or a list of
+# measurements that is not plainly one object after another.
+_UNUSUAL = (r'"(?:(?:source|country|fetched_at|location|city|parameter|unit|lastUpdated)"\s*:\s*[^"\sn]'
+            r'|measurements"\s*:\s*\[(?!(?:\s*\{[^{}]*+\}\s*,?)*+\s*\]))')
+
+
+def _only_fitting(text: Column) -> Column:
+    """The message written anew with only the fields whose JSON type fits the schema."""
+    def field(value: Column, name: str, kind: str, types: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")).rlike(f"^({types})")
+        return F.when(found, F.try_variant_get(value, f"$.{name}", kind)).alias(name.split(".")[-1])
+
+    def texts(value: Column, *names: str) -> list[Column]:
+        return [field(value, n, "string", "STRING") for n in names]
+
+    def numbers(value: Column, *names: str) -> list[Column]:
+        return [field(value, n, "double", "BIGINT|DECIMAL|DOUBLE|FLOAT") for n in names]
+
+    doc = F.try_parse_json(text)
+    entries = F.transform(F.try_variant_get(doc, "$.result.measurements", "array<variant>"), lambda m: F.struct(
+        *texts(m, "parameter", "unit", "lastUpdated"), *numbers(m, "value")))
+    result = F.struct(*texts(doc, "result.location", "result.city", "result.country"), entries.alias("measurements"),
+                      F.struct(*numbers(doc, "result.coordinates.latitude", "result.coordinates.longitude")).alias("coordinates"))
+    fitting = F.to_json(F.struct(*texts(doc, "source", "country", "fetched_at"), result.alias("result")))
+    return F.when(doc.isNotNull(), fitting).otherwise(text)
+
+
 def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``doc`` (the message parsed with the fixed schema) and ``is_object``.
 
     ``is_object`` is true only when the whole text is one valid JSON object.
-    A number that is quoted, ``"NaN"`` included, is null without affecting
-    other fields.  A text field that holds a number keeps its digits, and a
-    list of measurements with an entry that is no object is null.
+    A field of another JSON type is null without affecting other fields, and so is
+    each field of a measurement that is no object.  Only messages with such fields
+    are written anew before they are parsed; the others are parsed as they are.
     """
     text = F.col(payload)
-    # As an entry of a list, text after the object shows as a further entry or an error.
-    entries = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    # As an entry of a list, text around the object shows as a further entry or an error.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    alone &= F.rtrim(text).endswith("}") | (F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]"))) == 2)
     opens = text.startswith("{") | text.rlike(r"^\s+\{")
-    return df.withColumn("doc", F.from_json(text, MESSAGE, {"allowNonNumericNumbers": "false"})).withColumn(
-        "is_object", F.coalesce(opens & (entries == 2), F.lit(False)))
+    unusual = F.coalesce(text.rlike(_UNUSUAL), F.lit(False))
+
+    def parsed(rows: DataFrame, message: Column) -> DataFrame:
+        return rows.withColumn("doc", F.from_json(message, MESSAGE, {"allowNonNumericNumbers": "false"})).withColumn(
+            "is_object", F.coalesce(opens & alone, F.lit(False)))
+
+    # Apart, so that the long expression for few messages doesn't slow down the others.
+    return parsed(df.where(~unusual), text).union(parsed(df.where(unusual), _only_fitting(text)))
 
 
 def records_as_raw(records: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def curated_daily_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     return daily.daily_city_summary(processed_rows(spark, lake_dir, DEFAULT_AS_OF))
 
 
+def daily_total_revisions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """What readers saw as a day's totals on each date, and how late messages changed it."""
+    return daily.daily_total_revisions(processed_rows(spark, lake_dir, DEFAULT_AS_OF))
+
+
 def city_daily_pollutant_wide(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Daily pm25, pm10 and co means per city side by side."""
     return daily.city_daily_pollutant_wide(curated_daily_totals(spark, lake_dir))
@@ -234,6 +239,19 @@ SELECT event_date, city, parameter, unit, avg(value) AS avg_value, max(value) AS
        max(measurement_time) AS last_measurement_time
 FROM processed GROUP BY ALL"""
 
+DAILY_TOTAL_REVISIONS_SQL = "WITH " + PROCESSED_CTE_SQL + """, known AS (
+  SELECT event_date, city, parameter, unit, value, kafka_timestamp::DATE AS seen FROM processed),
+dates AS (
+  SELECT event_date, city, parameter, unit, seen AS known_on, count(*) AS new_rows FROM known GROUP BY ALL),
+totals AS (
+  SELECT d.*, avg(k.value) AS avg_value, max(k.value) AS max_value, min(k.value) AS min_value, count(*) AS sample_count
+  FROM dates d JOIN known k ON k.event_date = d.event_date AND k.city IS NOT DISTINCT FROM d.city
+    AND k.parameter = d.parameter AND k.unit IS NOT DISTINCT FROM d.unit AND k.seen <= d.known_on
+  GROUP BY ALL)
+SELECT event_date, city, parameter, unit, known_on, (row_number() OVER w)::INTEGER AS revision, new_rows,
+       avg_value, max_value, min_value, sample_count, lag(avg_value) OVER w AS previous_avg
+FROM totals WINDOW w AS (PARTITION BY event_date, city, parameter, unit ORDER BY known_on)"""
+
 PARSE_MESSAGES_SQL = "WITH " + FLATTENED_CTE_SQL.split("), arr AS (")[0] + """)
 SELECT kafka_partition AS "partition", kafka_offset AS "offset",
   json_extract_string(j, '$.source') AS source,

@@ -70,6 +70,25 @@ def test_transform_rows_ids_and_dedup(spark):
     assert ("B", "pm25", "2026-03-13") in days and ("B", "pm25", "2026-03-14") in days
 
 
+def test_fields_of_another_type_are_null_alone(spark):
+    # Deliberately wrong types, made up for the test.
+    good = _m("pm25", 10.0)
+    wrong = json.loads(_msg({"name": "A"}, [good, 7, "x", None, _m(5, "1.5", unit=3)], city=5))
+    wrong["source"], wrong["result"]["coordinates"]["latitude"] = ["s"], "13.7"
+    payloads = [json.dumps(wrong), _msg("B", [_m("pm25", 1.0), [good]]), _msg("B }], [{", [good]),
+                json.dumps({"country": "TH", "result": {"city": "C", "measurements": {"0": good}}}), _msg("D", []) + ",7]x"]
+    raw = messages.records_as_raw(_records(spark, payloads))
+    parsed = [tuple(r) for r in messages.parse_messages(raw).select(
+        "offset", "source", "source_country", "location", "city", "n_measurements").orderBy("offset").collect()]
+    assert parsed == [(0, None, "TH", None, None, 5), (1, "s", "TH", "B", "Bangkok", 2),
+                      (2, "s", "TH", "B }], [{", "Bangkok", 1), (3, None, "TH", None, "C", 0)]
+    entries = [tuple(r) for r in messages.flatten_measurements(raw).where("offset < 2").select(
+        "offset", "pos", "latitude", "longitude", "parameter", "value", "unit").orderBy("offset", "pos").collect()]
+    none = (None, None, None)
+    assert entries == [(0, 0, None, 100.5, "pm25", 10.0, "ug/m3"), *[(0, i, None, 100.5, *none) for i in (1, 2, 3, 4)],
+                       (1, 0, 13.7, 100.5, "pm25", 1.0, "ug/m3"), (1, 1, 13.7, 100.5, *none)]
+
+
 def test_curated_split_merges_to_whole(spark):
     raw = _transform_log(spark).where("kafka_offset <= 6")
     whole = daily.daily_city_summary(messages.processed_measurements(raw, "2026-03-14"))

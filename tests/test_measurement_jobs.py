@@ -13,6 +13,7 @@ CASES = [
     ("parse_event_times", m.parse_event_times, m.PARSE_EVENT_TIMES_SQL),
     ("processed_measurements", m.processed_measurements, m.PROCESSED_MEASUREMENTS_SQL),
     ("curated_daily_totals", m.curated_daily_totals, m.CURATED_DAILY_TOTALS_SQL),
+    ("daily_total_revisions", m.daily_total_revisions, m.DAILY_TOTAL_REVISIONS_SQL),
     ("city_daily_pollutant_wide", m.city_daily_pollutant_wide, m.CITY_DAILY_POLLUTANT_WIDE_SQL),
     ("reading_level_daily_summary", m.reading_level_daily_summary,
      m.READING_LEVEL_DAILY_SUMMARY_SQL),
