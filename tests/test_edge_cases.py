@@ -377,3 +377,14 @@ def test_lag_takes_the_largest_fresh_sample(spark):
     asked = spark.createDataFrame([(at(t),) for t in times], "listed_at timestamp")
     got = status.lag_at(samples, asked, "listed_at", "lag").collect()
     assert {r.listed_at: r.lag for r in got} == want and len(got) == len(want)
+
+
+def test_messages_are_decoded_in_one_pass(spark, capsys):
+    from aerolake.operators.messages import decode_payload
+    # Messages made up for the test; the second has a number where a text belongs.
+    texts = ['{"source":"a","result":{"city":"X","measurements":[]}}', '{"source":"a","result":{"city":7,"measurements":[]}}', "no object"]
+    decoded = decode_payload(spark.createDataFrame([(t,) for t in texts], "payload string"))
+    decoded.explain()
+    assert "Union" not in capsys.readouterr().out
+    rows = {r["payload"]: (r["is_object"], r["doc"] and r["doc"]["result"] and r["doc"]["result"]["city"]) for r in decoded.collect()}
+    assert rows == {texts[0]: (True, "X"), texts[1]: (True, None), texts[2]: (False, None)}
