@@ -388,3 +388,21 @@ def test_messages_are_decoded_in_one_pass(spark, capsys):
     assert "Union" not in capsys.readouterr().out
     rows = {r["payload"]: (r["is_object"], r["doc"] and r["doc"]["result"] and r["doc"]["result"]["city"]) for r in decoded.collect()}
     assert rows == {texts[0]: (True, "X"), texts[1]: (True, None), texts[2]: (False, None)}
+
+
+def test_plain_messages_are_told_by_one_pattern(spark):
+    # Made-up messages; the broken ones differ from a plain one in one place.
+    entry = '{"parameter":"pm25","value":-3.5e1,"unit":"µg/m³","lastUpdated":null}'
+    plain = ('{"source":"a","country":null,"fetched_at":"2026-01-05T00:00:02Z","result":{"location":"L","city":"ก","country":"X",'
+             f'"coordinates":{{"latitude":0.5,"longitude":-1}},"measurements":[{entry},{entry}]}}}}')
+    broken = [plain + "x", plain[:-1], plain.replace("}]", "},]"), plain.replace("-3.5e1", "03"), plain.replace("-3.5e1", '"3"'),
+              plain.replace('"L"', "5"), plain.replace('"L"', '"L\n"'), plain.replace('"L",', '"L"'), plain.replace('"L"', '"\\q"'),
+              plain.replace("},{", "}{"), plain + plain, plain + "\n", "[" + plain + "]", "{}"]
+    texts = [plain, plain.replace(f"{entry},{entry}", ""), plain.replace(entry, ",".join([entry] * 3000)), *broken]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, payload string")
+    assert [r[0] for r in df.where(F.col("payload").rlike(messages._PLAIN)).select("i").orderBy("i").collect()] == [0, 1, 2]
+    raw = df.where("i < 4").selectExpr("timestamp'2026-01-05' kafka_timestamp", "0 kafka_partition", "cast(i as long) kafka_offset", "payload")
+    rows = messages.processed_measurements(raw, "2026-04-01").groupBy("kafka_offset").count().collect()
+    assert {r[0]: r[1] for r in rows} == {0: 1, 2: 1}
+    plan = messages.processed_measurements(raw, "2026-04-01")._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("json_array_length" in line for line in plan.splitlines() if line.strip(" :+-").startswith("Filter"))
