@@ -171,14 +171,14 @@ def counter_deltas(samples: DataFrame) -> DataFrame:
 
 def rates_on_grid(samples: DataFrame, ranges: DataFrame, bounds: DataFrame,
                   step_s: int = 60) -> DataFrame:
-    """Sparse rates: ``(metric, series, range_s, k, rate)`` where some delta is in range.
+    """Sparse rates: ``(metric, series, range_s, k, rate)`` where some increase is in range.
 
     ``ranges`` lists ``(metric, range_s)`` pairs; samples of other metrics are
     left out first.  Each delta adds to the grid points whose trailing range
-    ``(t_k - range, t_k]`` contains it.
+    ``(t_k - range, t_k]`` contains it; deltas of 0 add nothing.
     """
     own = samples.join(ranges, "metric", "left_semi")
-    return _summed_rates(counter_deltas(own).join(ranges, "metric"), bounds, step_s)
+    return _summed_rates(counter_deltas(own).where("delta != 0").join(ranges, "metric"), bounds, step_s)
 
 
 def _summed_rates(deltas: DataFrame, bounds: DataFrame, step_s: int) -> DataFrame:
@@ -198,6 +198,43 @@ def counter_rate(samples: DataFrame, metric: str, grid: DataFrame, bounds: DataF
     return j.withColumn("rate", F.coalesce(F.col("rate"), F.lit(0.0)))
 
 
+def value_spans(samples: DataFrame, bounds: DataFrame, step_s: int = 60, lookback_s: int = 300) -> DataFrame:
+    """Per sample, the grid points ``first`` to ``last`` that it is recent enough for."""
+    s = _with_bounds(samples.where(~F.isnan("value")), bounds, step_s)
+    points = _covered_points(F.col("ts"), F.lit(lookback_s), step_s)
+    return s.select(*SERIES_KEYS, "ts", "value", F.array_min(points).alias("first"), F.array_max(points).alias("last")).where("first IS NOT NULL")
+
+
+def fill_grid(spans: DataFrame, keys: DataFrame, bounds: DataFrame, step_s: int = 60) -> DataFrame:
+    """Spans that together hold every grid point of every key once, with a null ``value`` where none was given.
+
+    ``spans`` have the columns of ``keys``, ``first``, ``last``, ``ts`` and ``value``; a value holds until the next
+    one begins.  Only spans are sorted, each day for itself, so the grid's own rows need no shuffle
+    and no memory: :func:`grid_points` makes them last.
+    """
+    by, per_day = keys.columns, max(1, 86400 // step_s)
+    day = F.explode(F.sequence(F.floor(F.col("first") / per_day), F.floor(F.col("last") / per_day))).alias("_d")
+    given = spans.select(*by, "last", "ts", "value", "first", day).withColumn("first", F.greatest("first", F.col("_d") * per_day))
+    # An empty span opens each day, so that days and hours without values are filled, too.
+    opening = _with_bounds(keys, bounds, step_s).select(
+        *by, F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("_kmax") / per_day))).alias("_d")).select(
+        *by, (F.col("_d") * per_day - 1).alias("last"), F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(None).cast("double").alias("value"), (F.col("_d") * per_day).alias("first"), "_d")
+    both = _with_bounds(given.unionByName(opening), bounds, step_s)
+    following = F.lead("first").over(Window.partitionBy(*by, "_d").orderBy("first", "last", "ts"))
+    end = F.coalesce(following - 1, F.least(F.col("_kmax"), (F.col("_d") + 1) * per_day - 1))
+    return both.withColumn("_end", end).where("first <= _end").drop("_d", "ts")
+
+
+def grid_points(filled: DataFrame, step_s: int = 60) -> DataFrame:
+    """The grid points ``k`` of filled spans, with their ``eval_ts`` and ``value``."""
+    # A few spans make many rows; spread over all cores, they aren't made by one task.
+    filled = filled.repartition(filled.sparkSession.sparkContext.defaultParallelism)
+    points = filled.withColumn("k", F.explode(F.sequence("first", "_end")))
+    return points.withColumn("value", F.when(F.col("k") <= F.col("last"), F.col("value"))).withColumn(
+        "eval_ts", grid_time(F.col("k"), step_s)).drop("first", "last", "_end")
+
+
 _OPS = {">": lambda x, t: x > t, ">=": lambda x, t: x >= t, "<": lambda x, t: x < t,
         "<=": lambda x, t: x <= t, "==": lambda x, t: x == t}
 
@@ -226,17 +263,19 @@ def alert_conditions(samples: DataFrame, rules: DataFrame, bounds: DataFrame,
     on_rates, on_values = r.where(is_rate), r.where(~is_rate)
     keys = series_keys(samples)
 
-    rates = rates_on_grid(samples, on_rates.select("metric", "range_s").distinct(), bounds, step_s)
-    by_rate = evaluation_grid(keys.join(on_rates, "metric"), bounds, step_s).join(
-        rates, ["metric", "series", "range_s", "k"], "left").withColumn("x", F.coalesce("rate", F.lit(0.0)))
+    ranges = on_rates.select("metric", "range_s").distinct()
+    rates = rates_on_grid(samples, ranges, bounds, step_s).select(
+        *SERIES_KEYS, "range_s", F.col("k").alias("first"), F.col("k").alias("last"), F.lit(None).cast("timestamp").alias("ts"), F.col("rate").alias("value"))
+    by_rate = fill_grid(rates, keys.join(ranges, "metric").select(*SERIES_KEYS, "range_s"), bounds, step_s)
+    by_rate = grid_points(by_rate.join(on_rates, ["metric", "range_s"]), step_s).withColumn("x", F.coalesce("value", F.lit(0.0)))
 
     own = samples.join(on_values, "metric", "left_semi")
+    by_value = fill_grid(value_spans(own, bounds, step_s, lookback_s), keys.join(on_values, "metric", "left_semi"), bounds, step_s)
     eval_s = F.unix_micros("eval_ts") / F.lit(float(US))
-    by_value = series_value_at(own, evaluation_grid(keys.join(on_values, "metric"), bounds, step_s),
-                               bounds, step_s, lookback_s).withColumn(
+    by_value = grid_points(by_value.join(on_values, "metric"), step_s).withColumn(
         "x", F.when(F.col("kind") == "age", eval_s - F.col("value")).when(F.col("kind") == "gauge", F.col("value")))
 
-    j = by_rate.drop("rate").unionByName(by_value.drop("value"))
+    j = by_rate.unionByName(by_value)
     cond = compare(F.col("op"), F.col("x"), F.col("threshold"))
     return j.select("alert", "series", "eval_ts", cond.alias("cond"), "severity", "service",
                     "hold_s", "k")
